@@ -29,19 +29,17 @@ def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v, digits: int):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)) or type(v).__name__ == "Decimal":
+        f = float(v)
+        if math.isnan(f):
             return None
-        return round(v, digits)
+        return round(f, digits)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "__int__") and not isinstance(v, (bool, str, dt.date)):
-        try:
-            return int(v)
-        except (TypeError, ValueError):
-            return v
     return v
 
 
