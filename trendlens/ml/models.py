@@ -43,10 +43,10 @@ def naive_bayes(smoothing: float = 1.0, features_col: str = "features",
                       modelType="multinomial")
 
 
-def linear_svm_one_vs_rest(n_train: int, C: float = 1.0, max_iter: int = 200,
+def linear_svm_one_vs_rest(n_train: int, C: float = 1.0, max_iter: int = 100, tol: float = 1e-4,
                            features_col: str = "features", label_col: str = "label",
-                           parallelism: int = 4) -> OneVsRest:
-    svc = LinearSVC(regParam=1.0 / (C * max(n_train, 1)), maxIter=max_iter, standardization=False,
+                           parallelism: int = 8) -> OneVsRest:
+    svc = LinearSVC(regParam=1.0 / (C * max(n_train, 1)), maxIter=max_iter, tol=tol, standardization=False,
                     fitIntercept=True)
     return OneVsRest(classifier=svc, featuresCol=features_col, labelCol=label_col,
                      parallelism=parallelism)

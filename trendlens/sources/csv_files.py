@@ -136,8 +136,7 @@ def parse_timestamp_utc(text: Column) -> Column:
     date = F.regexp_extract(text, pattern, 1)
     clock = F.regexp_extract(text, pattern, 2)
     zone = F.regexp_extract(text, pattern, 4)
-    local = F.try_to_timestamp(F.concat(date, F.lit(" "), clock), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSS]"))
-    local = F.to_timestamp_ntz(F.concat(date, F.lit(" "), clock))
+    local = F.concat(date, F.lit(" "), clock).try_cast("timestamp_ntz")
     sign = F.when(F.substring(zone, 1, 1) == "-", -1).otherwise(1)
     minutes = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
         sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
