@@ -28,12 +28,17 @@ def repeat_groups(df: DataFrame, id_col: str = "snapshot_id") -> DataFrame:
 
 
 def repeated_rows(df: DataFrame, id_col: str = "snapshot_id") -> DataFrame:
-    """Rows that repeat a row with a lower id (every copy after the first)."""
-    content = content_columns(df, id_col)
-    firsts = repeat_groups(df, id_col).select(F.col("first_snapshot_id").alias("_first"), *content)
-    cond = [df[c].eqNullSafe(firsts[c]) for c in content]
-    joined = df.join(firsts, cond, "inner")
-    return joined.where(F.col(id_col) > F.col("_first")).select(*[df[c] for c in df.columns])
+    """Rows that repeat a row with a lower id (every copy after the first).
+
+    Rows are matched on a digest of their content columns; the per-digest
+    first id is one row per group, so a heavily repeated row is one join key
+    on the large side only, which adaptive execution splits.
+    """
+    digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in content_columns(df, id_col)])), 256)
+    keyed = df.withColumn("_content_key", digest)
+    firsts = keyed.groupBy("_content_key").agg(F.min(id_col).alias("_first"))
+    joined = keyed.join(firsts, "_content_key")
+    return joined.where(F.col(id_col) > F.col("_first")).select(*df.columns)
 
 
 def check_counts(df: DataFrame, known_category_ids: DataFrame, late_hours: float = 24.0) -> DataFrame:

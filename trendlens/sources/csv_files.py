@@ -65,8 +65,8 @@ def infer_types(df: DataFrame) -> DataFrame:
     checks = []
     for i, c in enumerate(cols):
         v = F.col(f"`{c}`")
-        not_int = v.isNotNull() & (~v.rlike(INTEGER_RE) | F.try_cast(v, "bigint").isNull())
-        not_num = v.isNotNull() & (~v.rlike(NUMBER_RE) | F.try_cast(v, "double").isNull())
+        not_int = v.isNotNull() & (~v.rlike(INTEGER_RE) | v.try_cast("bigint").isNull())
+        not_num = v.isNotNull() & (~v.rlike(NUMBER_RE) | v.try_cast("double").isNull())
         checks += [F.count(F.when(not_int, 1)).alias(f"i{i}"), F.count(F.when(not_num, 1)).alias(f"d{i}"),
                    F.count(v).alias(f"n{i}")]
     stats = df.agg(*checks).first()
@@ -141,7 +141,7 @@ def parse_timestamp_utc(text: Column) -> Column:
     minutes = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
         sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
     )
-    return F.when(text.rlike(pattern), F.timestampadd("MINUTE", -minutes, local))
+    return F.when(text.rlike(pattern), F.timestamp_add("MINUTE", -minutes, local))
 
 
 def parse_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -159,9 +159,9 @@ def parse_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
         typed = typed.withColumn(f"_{c}", parsed)
     for c in EXPORT_INTEGERS:
         v = F.col(f"`{c}`")
-        ok = v.rlike(INTEGER_RE) & F.try_cast(v, "bigint").isNotNull()
+        ok = v.rlike(INTEGER_RE) & v.try_cast("bigint").isNotNull()
         reasons.append(F.when(v.isNotNull() & ~ok, F.lit(f"integer:{c}")))
-        typed = typed.withColumn(f"_{c}", F.try_cast(v, "bigint"))
+        typed = typed.withColumn(f"_{c}", v.try_cast("bigint"))
     typed = typed.withColumn("_reason", F.coalesce(*reasons))
     good = typed.where(F.col("_reason").isNull()).select(
         "export_id", "record_no",
