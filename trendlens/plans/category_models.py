@@ -32,6 +32,10 @@ COMPARE_MIN_DF = 0.15
 FINAL_MIN_DF = 0.015
 MAX_DF = 0.7
 FOLDS = 5
+# Iteration budget of the SVM fits inside cross-validation.  Every optimiser
+# iteration is one Spark job per class, so the 25 fold fits dominate the
+# search; the chosen penalty is refitted with the full budget.
+SEARCH_SVM_MAX_ITER = 25
 SVM_GRID = (10.0, 1.0, 0.1, 0.05, 0.01)
 FOREST_TREES = (10, 20, 25, 50, 75, 100, 125)
 FOREST_DEPTHS = (5, 10, 25, 50)
@@ -135,7 +139,7 @@ def naive_bayes_thresholds(train: DataFrame, n_classes: int) -> list[float]:
 
 
 def estimator(name: str, data: TextData, n_train: int, C: float = 1.0, num_trees: int = 100,
-              max_depth: int | None = None):
+              max_depth: int | None = None, svm_max_iter: int = 100):
     k = len(data.labels)
     if name == "logistic_regression":
         return models.logistic_regression(n_train, C=C, family="multinomial", max_iter=100)
@@ -143,7 +147,7 @@ def estimator(name: str, data: TextData, n_train: int, C: float = 1.0, num_trees
         nb = models.naive_bayes(1.0)
         return nb.setThresholds(naive_bayes_thresholds(data.train, k)) if k > 1 else nb
     if name == "svm":
-        return models.linear_svm_one_vs_rest(n_train, C=C)
+        return models.linear_svm_one_vs_rest(n_train, C=C, max_iter=svm_max_iter)
     if name == "decision_tree":
         return models.decision_tree(max_depth, seed=SEED)
     if name == "random_forest":
@@ -224,7 +228,7 @@ def accuracy(pairs: DataFrame) -> float:
     return float(r.a) if r.a is not None else 0.0
 
 
-def cross_validate(data: TextData, make, candidates: list, parallelism: int = 4) -> list[float]:
+def cross_validate(data: TextData, make, candidates: list, parallelism: int = 8) -> list[float]:
     """Mean fold accuracy of each candidate; ``make(candidate, n_fold_train)`` builds its estimator."""
     folded = with_folds(data.train).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r.fold: r["count"] for r in folded.groupBy("fold").count().collect()}
@@ -253,7 +257,9 @@ def refit_and_report(spark, data: TextData, est, label: str) -> None:
 
 def category_svm_search_job(spark, base_dir, grid=SVM_GRID):
     data = text_data(spark, base_dir)
-    means = cross_validate(data, lambda C, n: estimator("svm", data, n, C=C), list(grid))
+    means = cross_validate(
+        data, lambda C, n: estimator("svm", data, n, C=C, svm_max_iter=SEARCH_SVM_MAX_ITER), list(grid)
+    )
     best = max(range(len(grid)), key=lambda i: (means[i], -i))
     refit_and_report(spark, data, estimator("svm", data, data.n_train(), C=grid[best]), "svm-search-report")
     rows = [(float(c), float(m), i == best) for i, (c, m) in enumerate(zip(grid, means))]
