@@ -228,7 +228,7 @@ def accuracy(pairs: DataFrame) -> float:
     return float(r.a) if r.a is not None else 0.0
 
 
-def cross_validate(data: TextData, make, candidates: list, parallelism: int = 8) -> list[float]:
+def cross_validate(data: TextData, make, candidates: list, parallelism: int = FOLDS) -> list[float]:
     """Mean fold accuracy of each candidate; ``make(candidate, n_fold_train)`` builds its estimator."""
     folded = with_folds(data.train).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r.fold: r["count"] for r in folded.groupBy("fold").count().collect()}
