@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.encoding import text_sort_number
+from trendlens.operators.joins import bounded_broadcast
 from trendlens.operators.ranking import positions
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -92,7 +93,6 @@ def long_weights(fit: TfidfFit, df: DataFrame, key_cols: list[str], text_col: st
     occ = toks.select(*key_cols, F.explode("_tokens").alias("term"))
     counts = occ.groupBy(*key_cols, "term").agg(F.count(F.lit(1)).alias("_tf"))
     vocab = fit.vocabulary.select("term", "idf")
-    small = len(fit.terms) <= 2_000_000
-    raw = counts.join(F.broadcast(vocab) if small else vocab, "term").withColumn("_raw", F.col("_tf") * F.col("idf"))
+    raw = counts.join(bounded_broadcast(vocab), "term").withColumn("_raw", F.col("_tf") * F.col("idf"))
     norms = raw.groupBy(*key_cols).agg(F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
     return raw.join(norms, list(key_cols)).select(*key_cols, "term", (F.col("_raw") / F.col("_norm")).alias("weight"))
