@@ -18,6 +18,14 @@ from pyspark.ml.classification import (
 )
 
 MAX_TREE_DEPTH = 30  # the deepest tree MLlib grows
+# Training rows per partition.  Iterative fits run one job per step over every
+# partition, so partitions much smaller than this only add tasks.
+ROWS_PER_PARTITION = 200_000
+
+
+def training_partitions(n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for a training set of ``n_rows`` rows: one per ``rows_per_partition``."""
+    return max(1, -(-int(n_rows) // rows_per_partition))
 
 
 def usable_depth(depth: int | None) -> int:

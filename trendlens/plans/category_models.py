@@ -100,7 +100,7 @@ def text_data(spark: SparkSession, base_dir: str, min_df: float = COMPARE_MIN_DF
         out = tf.features_of(fit, rows).select(
             "snapshot_id", "category_id", label_index(labels, F.col("category_id")).alias("label"), "features"
         )
-        return out.persist(StorageLevel.MEMORY_AND_DISK)
+        return out.repartition(models.training_partitions(rows.count())).persist(StorageLevel.MEMORY_AND_DISK)
 
     return TextData(split, fit, labels, featurise(train_rows), featurise(split.where(F.col("split") == "dev")))
 
@@ -230,9 +230,10 @@ def accuracy(pairs: DataFrame) -> float:
 
 def cross_validate(data: TextData, make, candidates: list, parallelism: int = FOLDS) -> list[float]:
     """Mean fold accuracy of each candidate; ``make(candidate, n_fold_train)`` builds its estimator."""
-    folded = with_folds(data.train).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = with_folds(data.train)
     sizes = {r.fold: r["count"] for r in folded.groupBy("fold").count().collect()}
     total = sum(sizes.values())
+    folded = folded.repartition(models.training_partitions(total)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(task):
         cand, fold = task

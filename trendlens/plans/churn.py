@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -178,7 +179,10 @@ def fit_churn_logistic(train: DataFrame, C: float = 1.0) -> PipelineModel:
     prepared = train.withColumn("label", F.col(TARGET).cast("double"))
     for c in FEATURES:
         prepared = prepared.withColumn(c, F.col(c).cast("double"))
-    return Pipeline(stages=[assembler, lr]).fit(prepared)
+    prepared = prepared.repartition(models.training_partitions(n)).persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = Pipeline(stages=[assembler, lr]).fit(prepared)
+    prepared.unpersist()
+    return fitted
 
 
 def _prepare(df: DataFrame) -> DataFrame:
@@ -245,6 +249,7 @@ def churn_gradient_boosting_job(spark, base_dir):
     split = split_churn(spark, enc.encoded)
     rows = assemble(complete_rows(split))
     train = rows.where(F.col("split") == "train")
+    train = train.repartition(models.training_partitions(train.count())).persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.where(F.col("split") == "test")
     gbt = models.gradient_boosting(seed=SPLIT_SEED).fit(train)
     scored = gbt.transform(test).withColumn("p_churn", vector_to_array("probability")[1])
