@@ -86,14 +86,19 @@ def _text_key(col: Column) -> list[Column]:
     return [F.xxhash64(col).alias("_k1"), F.xxhash64(F.lit("\u0001"), col).alias("_k2")]
 
 
-def score_texts(texts: DataFrame, text_col: str, profile: DataFrame,
+def score_texts(texts: DataFrame, text_col: str | list[str], profile: DataFrame,
                 max_chars: int = SCORE_CHARS) -> DataFrame:
-    """(_k1, _k2, lang) for every distinct non-null text that has a known n-gram."""
-    distinct = (
-        texts.where(F.col(text_col).isNotNull())
-        .select(*_text_key(F.col(text_col)), F.col(text_col).alias("_text"))
-        .dropDuplicates(["_k1", "_k2"])
-    )
+    """(_k1, _k2, lang) for every distinct non-null text that has a known n-gram.
+
+    With several text columns, their texts are pooled so each distinct text
+    is scored once, whichever column it came from.
+    """
+    cols = [text_col] if isinstance(text_col, str) else list(text_col)
+    pooled = None
+    for c in cols:
+        part = texts.where(F.col(c).isNotNull()).select(*_text_key(F.col(c)), F.col(c).alias("_text"))
+        pooled = part if pooled is None else pooled.unionByName(part)
+    distinct = pooled.dropDuplicates(["_k1", "_k2"])
     grams = distinct.select("_k1", "_k2", F.explode(letter_ngrams(F.col("_text"), max_chars)).alias("ngram"))
     probs = bounded_broadcast(profile.select("ngram", "lang", "log_prob"))
     scores = grams.join(probs, "ngram").groupBy("_k1", "_k2", "lang").agg(
@@ -110,6 +115,15 @@ def tag_language(df: DataFrame, text_col: str, profile: DataFrame, out_col: str,
     Tags are joined back on the text's hash key; a text repeated on a large
     share of the rows is one skewed join key, which adaptive execution splits.
     """
-    tags = score_texts(df, text_col, profile, max_chars).withColumnRenamed("lang", out_col)
-    keyed = df.select("*", *_text_key(F.col(text_col)))
-    return keyed.join(tags, ["_k1", "_k2"], "left").drop("_k1", "_k2")
+    return tag_languages(df, [text_col], profile, [out_col], max_chars)
+
+
+def tag_languages(df: DataFrame, text_cols: list[str], profile: DataFrame, out_cols: list[str],
+                  max_chars: int = SCORE_CHARS) -> DataFrame:
+    """Add one language column per text column, scoring the pooled distinct texts once."""
+    tags = score_texts(df, text_cols, profile, max_chars)
+    out = df
+    for text_col, out_col in zip(text_cols, out_cols):
+        keyed = out.select("*", *_text_key(F.col(text_col)))
+        out = keyed.join(tags.withColumnRenamed("lang", out_col), ["_k1", "_k2"], "left").drop("_k1", "_k2")
+    return out

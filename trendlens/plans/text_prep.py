@@ -36,8 +36,7 @@ def store_profile(spark: SparkSession, language_texts: DataFrame) -> DataFrame:
 
 
 def tag_title_and_description(df: DataFrame, profile: DataFrame) -> DataFrame:
-    tagged = lg.tag_language(df, "title", profile, "title_lang")
-    return lg.tag_language(tagged, "description", profile, "desc_lang")
+    return lg.tag_languages(df, ["title", "description"], profile, ["title_lang", "desc_lang"])
 
 
 def language_profile_fit_job(spark, base_dir):
