@@ -94,3 +94,23 @@ def test_stratified_split_exact_sizes(spark):
     again = ranking.split_stratified(df.repartition(7), "c", "id", 0.2, 11)
     assert sorted(map(tuple, split.select("id", "split").collect())) == sorted(
         map(tuple, again.select("id", "split").collect()))
+
+
+def test_model_comparison_beats_majority_share(spark, sf01):
+    from trendlens.plans import category_models as cm
+
+    report = cm.category_model_comparison_job(spark, sf01).collect()
+    split = cm.split_stratified_job(spark, sf01)
+    train_counts = {r.category_id: r["count"] for r in split.where(F.col("split") == "train")
+                    .groupBy("category_id").count().collect()}
+    largest = max(sorted(train_counts), key=lambda c: train_counts[c])
+    dev = split.where(F.col("split") == "dev")
+    n_dev = dev.count()
+    floor = dev.where(F.col("category_id") == largest).count() / n_dev
+    assert {r.model for r in report} == set(cm.MODEL_NAMES)
+    for name in cm.MODEL_NAMES:
+        rows = [r for r in report if r.model == name]
+        acc = next(r for r in rows if r["class"] == "accuracy")
+        assert acc.f1 >= floor
+        per_class = [r for r in rows if r["class"] not in ("accuracy", "macro avg", "weighted avg")]
+        assert sum(r.support for r in per_class) == n_dev

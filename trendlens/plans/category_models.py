@@ -197,14 +197,20 @@ def confusion_matrix_job(spark, base_dir):
 
 
 def category_model_comparison_job(spark, base_dir):
-    """Fit the five classifiers on train rows and report each on the dev rows."""
+    """Fit the five classifiers on train rows and report each on the dev rows.
+
+    The fits are independent, so they are submitted together and Spark
+    schedules their jobs side by side.
+    """
     data = text_data(spark, base_dir)
     n = data.n_train()
-    reports = []
-    for name in MODEL_NAMES:
+
+    def fit_and_predict(name):
         model = estimator(name, data, n).fit(data.train)
-        pairs = predictions(model, data, data.dev).withColumn("model", F.lit(name))
-        reports.append(pairs)
+        return predictions(model, data, data.dev).withColumn("model", F.lit(name))
+
+    with ThreadPoolExecutor(max_workers=len(MODEL_NAMES)) as pool:
+        reports = list(pool.map(fit_and_predict, MODEL_NAMES))
     pairs = reports[0]
     for p in reports[1:]:
         pairs = pairs.unionByName(p)
