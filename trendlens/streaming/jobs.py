@@ -85,11 +85,12 @@ def run_snapshot_ingest(spark: SparkSession, landing_dir: str, folders: StreamFo
     table = BatchAppendTable(spark, folders.table, INGEST_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed():
+        done = table.committed()
+        if batch_id in done:
             return
         firsts = first_of_repeats(batch)
-        seen = table.read().select("content_key")
-        table.append(firsts.join(seen, "content_key", "left_anti"), batch_id)
+        seen = table.read(done).select("content_key")
+        table.append(firsts.join(seen, "content_key", "left_anti"), batch_id, done)
 
     _run(snapshot_stream(spark, landing_dir, files_per_trigger), folders.checkpoint, handle)
     return table.read().drop("content_key")
@@ -191,10 +192,11 @@ def run_language_tagging(spark: SparkSession, landing_dir: str, folders: StreamF
     profile = profile.persist(StorageLevel.MEMORY_AND_DISK)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed():
+        done = table.committed()
+        if batch_id in done:
             return
         rows = batch.select("snapshot_id", "title", "description")
-        table.append(tag_title_and_description(rows, profile), batch_id)
+        table.append(tag_title_and_description(rows, profile), batch_id, done)
 
     _run(snapshot_stream(spark, landing_dir, files_per_trigger), folders.checkpoint, handle)
     profile.unpersist()
@@ -219,12 +221,13 @@ def run_category_scoring(spark: SparkSession, landing_dir: str, folders: StreamF
     dictionary = dictionary.persist(StorageLevel.MEMORY_AND_DISK)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed():
+        done = table.committed()
+        if batch_id in done:
             return
         rows = batch.where(F.col("title").isNotNull() & F.col("description").isNotNull())
         tagged = tag_title_and_description(rows.select("snapshot_id", "title", "description"), profile)
         texts = indonesian_all_text(tagged, dictionary)
-        table.append(model.transform(texts).select("snapshot_id", "predicted_category_id"), batch_id)
+        table.append(model.transform(texts).select("snapshot_id", "predicted_category_id"), batch_id, done)
 
     _run(snapshot_stream(spark, landing_dir, files_per_trigger), folders.checkpoint, handle)
     profile.unpersist()

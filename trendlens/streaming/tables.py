@@ -59,9 +59,12 @@ class BatchAppendTable:
             out.setdefault(int(r.batch_id), r.folder)
         return out
 
-    def append(self, df: DataFrame, batch_id: int) -> bool:
-        """Write ``df`` as batch ``batch_id``; False when that batch is already committed."""
-        if int(batch_id) in self.committed():
+    def append(self, df: DataFrame, batch_id: int, committed: dict[int, str] | None = None) -> bool:
+        """Write ``df`` as batch ``batch_id``; False when that batch is already committed.
+
+        ``committed`` may pass in a commit listing the caller has just read.
+        """
+        if int(batch_id) in (self.committed() if committed is None else committed):
             return False
         folder = f"{self.path}/data/batch-{int(batch_id):012d}-{uuid.uuid4().hex[:12]}"
         df.select(*self.schema.fieldNames()).write.parquet(folder)
@@ -69,8 +72,8 @@ class BatchAppendTable:
                       (int(batch_id), folder), BATCH_COMMIT_SCHEMA)
         return True
 
-    def read(self) -> DataFrame:
-        folders = list(self.committed().values())
+    def read(self, committed: dict[int, str] | None = None) -> DataFrame:
+        folders = list((self.committed() if committed is None else committed).values())
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
