@@ -20,6 +20,7 @@ JOBS = {
     "top_disliked": ts.top_disliked_job,
     "late_snapshots": ts.late_snapshots_job,
     "trending_days_per_video": ts.trending_days_per_video_job,
+    "channel_trending_stats": ts.channel_trending_stats_job,
 }
 
 

@@ -108,3 +108,19 @@ def approx_daily_distinct_titles_job(spark: SparkSession, base_dir: str,
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("title", lg_config_k)).cast("double")
              .alias("approx_titles"))
     )
+
+
+def channel_trending_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per channel on second-half snapshots: distinct titles, snapshots, trending days and peak views.
+
+    The per-title study lifted to channels.  Distinct counts are exact; a
+    channel with a large share of the rows is combined partially in every
+    task before the shuffle.
+    """
+    base = _second_half(spark, base_dir).where(F.col("channel_name").isNotNull())
+    return base.groupBy("channel_name").agg(
+        F.count_distinct("title").alias("titles"),
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count_distinct(F.to_date("trending_time")).alias("trending_days"),
+        F.max("view").alias("peak_views"),
+    )
