@@ -68,12 +68,16 @@ def check_counts(df: DataFrame, known_category_ids: DataFrame, late_hours: float
         df.groupBy("video_id", "trending_time").agg(F.count_distinct(content).alias("_versions"))
         .agg(n(F.col("_versions") > 1).alias("restated"))
     )
-    names = ["rows", "null_title", "null_description", "blank_description", "null_like", "null_dislike",
-             "repeat", "restated", "late", "publish_after_trending", "unknown_category"]
-    one = simple.join(repeats).join(restated)
-    return one.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("rows")) for c in names
-    ])))
+
+    def long(one_row: DataFrame, names: list[str]) -> DataFrame:
+        return one_row.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("rows")) for c in names
+        ])))
+
+    simple_names = ["rows", "null_title", "null_description", "blank_description", "null_like", "null_dislike"]
+    later_names = ["late", "publish_after_trending", "unknown_category"]
+    return (long(simple, simple_names).unionByName(long(repeats, ["repeat"]))
+            .unionByName(long(restated, ["restated"])).unionByName(long(simple, later_names)))
 
 
 def late_and_repeat_rows(df: DataFrame, late_hours: float = 24.0) -> DataFrame:
