@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendlens.llm import embedding_dedup
-from trendlens.llm.weighted_sampling import likeness, weighted_fingerprints
+from trendlens.llm.weighted_sampling import SAMPLES, likeness, weighted_fingerprints
 
 
 def brute(rows, least):
@@ -69,6 +69,6 @@ def test_likeness_estimates_generalised_jaccard(spark, odd_docs):
 def test_equal_texts_share_a_fingerprint(spark, odd_docs):
     rows = weighted_fingerprints(odd_docs.select(F.monotonically_increasing_id().alias("row"), "text")).collect()
     assert len(rows) == odd_docs.count()
-    assert Counter(r.fingerprint for r in rows)["f" * 128] == 3
+    assert Counter(r.fingerprint for r in rows)["f" * 4 * SAMPLES] == 3
     assert max(Counter(r.fingerprint for r in rows).values()) == 3
     assert weighted_fingerprints(odd_docs.select("doc_id", "text").limit(0)).count() == 0

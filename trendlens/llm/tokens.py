@@ -22,7 +22,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from trendlens.llm.common import split_words
 
 END_ID = 1
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Latin letters, then ASCII punctuation that the pre-tokenizer splits off as one piece.
 PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!-&(-/:;=?@\[-`{-~]*)$"

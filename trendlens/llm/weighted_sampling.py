@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 32
+SAMPLES = 24
 BITS = 20
 BELOW_HASH = 1 << 20
 
@@ -27,9 +27,9 @@ def term_runs(text: Column) -> tuple[Column, Column]:
 
     The last word also stands alone, so a text of one word has a term.
     """
-    words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    pairs = F.sort_array(F.zip_with(hashes, F.slice(hashes, 2, F.greatest(F.size(hashes), F.lit(1))), lambda a, b: F.xxhash64(a, b)))
+    words = F.array_remove(F.split(F.lower(text), r"\s+"), "")
+    following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
+    pairs = F.sort_array(F.zip_with(words, following, lambda a, b: F.xxhash64(a, b)))
     return pairs, F.filter(
         F.sequence(F.lit(0), F.size("terms")), lambda i: (i == 0) | ~F.get("terms", i).eqNullSafe(F.get("terms", i - 1))
     )
