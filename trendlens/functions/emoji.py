@@ -54,7 +54,7 @@ def _replacement_pattern(cands: Column) -> Column:
         .otherwise(0),
     )
     alternation = F.array_join(F.transform(ordered, lambda c: F.concat(F.lit(r"\Q"), c["emoji"], F.lit(r"\E"))), "|")
-    return F.concat(F.lit("(?s)"), alternation, F.lit("|(?:(?!"), alternation, F.lit(").)+"))
+    return F.concat(F.lit("(?s)"), alternation, F.lit("|(?:(?!"), alternation, F.lit(").)++"))
 
 
 def replace_with_names(text: Column, cands: Column) -> Column:

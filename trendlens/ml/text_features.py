@@ -14,7 +14,9 @@ The kept vocabulary, which the thresholds bound, becomes a
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, RegexTokenizer
@@ -53,7 +55,9 @@ def learn_vocabulary(tokens: DataFrame, min_df: float, max_df: float,
     n = tokens.count()
     per_doc = tokens.select(F.explode(F.array_distinct(tokens_col)).alias("term"))
     df_counts = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    kept = df_counts.where((F.col("df") >= F.lit(min_df * n)) & (F.col("df") <= F.lit(max_df * n)))
+    # Decimal bounds: in floating point 0.7 * 90 falls just short of 63.
+    least, most = (Decimal(str(share)) * n for share in (min_df, max_df))
+    kept = df_counts.where(F.col("df").between(math.ceil(least), math.floor(most)))
     kept = kept.withColumn("_k", text_sort_number(F.col("term")))
     indexed = positions(kept, ["term"], "_k", out_col="term_index").drop("_k")
     idf = F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + 1.0

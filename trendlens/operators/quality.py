@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import bounded_broadcast
+from trendlens.streaming.tables import null_safe_key
 
 BLANK_RE = r"(?U)^\s*$"
 
@@ -34,7 +35,7 @@ def repeated_rows(df: DataFrame, id_col: str = "snapshot_id") -> DataFrame:
     first id is one row per group, so a heavily repeated row is one join key
     on the large side only, which adaptive execution splits.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in content_columns(df, id_col)])), 256)
+    digest = null_safe_key(content_columns(df, id_col))
     keyed = df.withColumn("_content_key", digest)
     firsts = keyed.groupBy("_content_key").agg(F.min(id_col).alias("_first"))
     joined = keyed.join(firsts, "_content_key")

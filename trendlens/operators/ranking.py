@@ -125,9 +125,11 @@ def largest_remainder_quotas(class_counts: DataFrame, class_col: str, count_col:
     total_w = Window.partitionBy()
     df = class_counts.withColumn("_total", F.sum(count_col).over(total_w))
     df = df.withColumn("_target", F.ceil(F.lit(fraction) * F.col("_total")).cast("bigint"))
-    scaled = F.col("_target") * F.col(count_col)
-    df = df.withColumn("_floor", F.floor(scaled / F.col("_total")).cast("bigint"))
-    df = df.withColumn("_rem", (scaled % F.col("_total")).cast("bigint"))
+    # Products of two row counts need more than 64 bits on very large tables.
+    scaled = F.col("_target").cast("decimal(19,0)") * F.col(count_col).cast("decimal(19,0)")
+    rest = scaled % F.col("_total").cast("decimal(19,0)")
+    df = df.withColumn("_floor", ((scaled - rest) / F.col("_total").cast("decimal(19,0)")).cast("bigint"))
+    df = df.withColumn("_rem", rest.cast("bigint"))
     df = df.withColumn("_left", F.col("_target") - F.sum("_floor").over(total_w))
     order = Window.orderBy(F.desc("_rem"), F.asc(class_col))
     df = df.withColumn("_rank", F.row_number().over(order))

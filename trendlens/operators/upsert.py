@@ -14,6 +14,7 @@ uncommitted folder that is never read, so a rerun resumes cleanly.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trendlens.session import path_exists
 
-COMMIT_SCHEMA = "version int, batches array<string>"
+COMMIT_SCHEMA = "version int, batches array<string>, folder string"
 
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -58,30 +59,43 @@ class LatestStateTable:
         commits = self._commits()
         if not commits:
             return self.spark.createDataFrame([], self.schema)
-        version = commits[-1].version
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v{version:08d}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{commits[-1].folder}")
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Upsert ``batch`` by key; returns False when ``batch_id`` was merged before."""
+        return self._merge(batch, {batch_id})
+
+    def _merge(self, rows: DataFrame, batch_ids: set[str]) -> bool:
+        """Write one new version that holds ``rows`` and records ``batch_ids``.
+
+        Each attempt writes to a folder of its own, so one that stopped before its
+        commit does not stand in the way of the next.
+        """
         commits = self._commits()
         done = set(commits[-1].batches) if commits else set()
-        if batch_id in done:
+        if batch_ids <= done:
             return False
         version = (commits[-1].version + 1) if commits else 1
         current = self.read()
-        merged = latest_per_key(current.unionByName(batch.select(*current.columns)), self.key,
+        merged = latest_per_key(current.unionByName(rows.select(*current.columns)), self.key,
                                 self.order_col)
-        merged.write.parquet(f"{self.path}/v{version:08d}")
-        record = [(version, sorted(done | {batch_id}))]
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
+        merged.write.parquet(f"{self.path}/{folder}")
+        record = [(version, sorted(done | batch_ids), folder)]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA)
          .coalesce(1).write.json(f"{self.path}/_commits/{version:08d}"))
         return True
 
     def merge_all(self, df: DataFrame, batch_col: str, batch_ids: Sequence | None = None) -> DataFrame:
-        """Merge every batch of ``df`` in ``batch_col`` order, skipping merged ones."""
+        """Merge all batches of ``df`` that are not merged yet, in one pass.
+
+        The latest record of a key is the same whether batches come one by one or
+        together.
+        """
         ids = batch_ids
         if ids is None:
             ids = [r[0] for r in df.select(batch_col).distinct().orderBy(batch_col).collect()]
-        for b in ids:
-            self.merge(df.where(F.col(batch_col) == F.lit(b)), str(b))
+        waiting = {str(b) for b in ids} - self.merged_batches()
+        if waiting:
+            self._merge(df.where(F.col(batch_col).cast("string").isin(sorted(waiting))), waiting)
         return self.read()

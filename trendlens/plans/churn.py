@@ -239,7 +239,7 @@ def churn_model_train_report_job(spark, base_dir):
 def churn_confusion_matrix_job(spark, base_dir):
     run = train_churn_model(spark, base_dir)
     scored = score_split(run).where(F.col("split") == "test")
-    return ev.confusion_matrix(scored, "label", "prediction").select(
+    return ev.confusion_matrix(scored, "label", "prediction", labels_known=(0, 1)).select(
         "true_label", "predicted_label", "rows"
     )
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -28,6 +29,8 @@ from trendlens.session import path_exists
 
 # Field texts read as missing values.
 NULL_TOKENS = ("", "NA", "N/A", "null", "NaN", "n/a")
+# A headed CSV without the exports' lower-case variant: there "n/a" is a value.
+TABLE_NULL_TOKENS = ("", "NA", "N/A", "null", "NaN")
 
 INTEGER_RE = r"^[+-]?[0-9]+$"
 NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -83,7 +86,7 @@ def infer_types(df: DataFrame) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True,
-                      tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+                      tokens: Sequence[str] = TABLE_NULL_TOKENS) -> DataFrame:
     """Read a headed CSV, null the missing-value tokens, then infer column types."""
     text = read_csv_text(spark, path, multi_line)
     return infer_types(text.select(*[null_tokens(F.col(f"`{c}`"), tokens).alias(c) for c in text.columns]))
@@ -107,19 +110,28 @@ SPLIT_SCHEMA = T.StructType([
 
 
 def split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut each file into records: (export_id, record_no, field count, fields)."""
+    """Cut each file into records: (export_id, record_no, field count, fields).
+
+    Fields are put in the order of ``EXPORT_FIELDS`` by the file's header.  A field may
+    have any length, so an unclosed quote spoils its own record and not the job.
+    """
+    csv.field_size_limit(sys.maxsize)
     for batch in batches:
         out = {"export_id": [], "record_no": [], "n_fields": [], "fields": []}
         for export_id, content in zip(batch["export_id"], batch["content"]):
             if content is None:
                 continue
             reader = csv.reader(io.StringIO(content, newline=""))
-            next(reader, None)
+            header = next(reader, None) or []
+            moved = header != list(EXPORT_FIELDS) and sorted(header) == sorted(EXPORT_FIELDS)
+            order = [header.index(name) for name in EXPORT_FIELDS] if moved else None
             record_no = 0
             for fields in reader:
                 if not fields:
                     continue
                 record_no += 1
+                if order and len(fields) == len(order):
+                    fields = [fields[i] for i in order]
                 out["export_id"].append(int(export_id))
                 out["record_no"].append(record_no)
                 out["n_fields"].append(len(fields))

@@ -131,4 +131,6 @@ def null_safe_key(cols: Sequence[str]) -> F.Column:
     Nulls compare equal: a null field is encoded by its absence from the JSON
     text, which names every present field.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols])), 256)
+    # By default to_json keeps only milliseconds of a timestamp.
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]), exact), 256)
