@@ -10,10 +10,8 @@ from __future__ import annotations
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
-    LinearSVC,
     LogisticRegression,
     NaiveBayes,
-    OneVsRest,
     RandomForestClassifier,
 )
 
@@ -51,15 +49,6 @@ def naive_bayes(smoothing: float = 1.0, features_col: str = "features",
                       modelType="multinomial")
 
 
-def linear_svm_one_vs_rest(n_train: int, C: float = 1.0, max_iter: int = 100, tol: float = 1e-4,
-                           features_col: str = "features", label_col: str = "label",
-                           parallelism: int = 4) -> OneVsRest:
-    svc = LinearSVC(regParam=1.0 / (C * max(n_train, 1)), maxIter=max_iter, tol=tol, standardization=False,
-                    fitIntercept=True)
-    return OneVsRest(classifier=svc, featuresCol=features_col, labelCol=label_col,
-                     parallelism=parallelism)
-
-
 # Deep trees: ``cacheNodeIds`` keeps each row's current node with the data
 # (checkpointed to the session's checkpoint folder) instead of re-walking every
 # tree from the root at each level, which halves the fit time at depth 30.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from trendlens.ml import evaluation as ev
 from trendlens.ml import models
 from trendlens.ml import text_features as tf
+from trendlens.ml.linear_svm import LinearSvm, fold_accuracies
 from trendlens.operators import ranking
 from trendlens.plans.text_prep import prepared_texts
 from trendlens.session import new_folder
@@ -32,10 +33,6 @@ COMPARE_MIN_DF = 0.15
 FINAL_MIN_DF = 0.015
 MAX_DF = 0.7
 FOLDS = 5
-# Iteration budget of the SVM fits inside cross-validation.  Every optimiser
-# iteration is one Spark job per class, so the 25 fold fits dominate the
-# search; the chosen penalty is refitted with the full budget.
-SEARCH_SVM_MAX_ITER = 25
 SVM_GRID = (10.0, 1.0, 0.1, 0.05, 0.01)
 FOREST_TREES = (10, 20, 25, 50, 75, 100, 125)
 FOREST_DEPTHS = (5, 10, 25, 50)
@@ -139,7 +136,7 @@ def naive_bayes_thresholds(train: DataFrame, n_classes: int) -> list[float]:
 
 
 def estimator(name: str, data: TextData, n_train: int, C: float = 1.0, num_trees: int = 100,
-              max_depth: int | None = None, svm_max_iter: int = 100):
+              max_depth: int | None = None):
     k = len(data.labels)
     if name == "logistic_regression":
         return models.logistic_regression(n_train, C=C, family="multinomial", max_iter=100)
@@ -147,7 +144,7 @@ def estimator(name: str, data: TextData, n_train: int, C: float = 1.0, num_trees
         nb = models.naive_bayes(1.0)
         return nb.setThresholds(naive_bayes_thresholds(data.train, k)) if k > 1 else nb
     if name == "svm":
-        return models.linear_svm_one_vs_rest(n_train, C=C, max_iter=svm_max_iter)
+        return LinearSvm(k, C)
     if name == "decision_tree":
         return models.decision_tree(max_depth, seed=SEED)
     if name == "random_forest":
@@ -264,9 +261,7 @@ def refit_and_report(spark, data: TextData, est, label: str) -> None:
 
 def category_svm_search_job(spark, base_dir, grid=SVM_GRID):
     data = text_data(spark, base_dir)
-    means = cross_validate(
-        data, lambda C, n: estimator("svm", data, n, C=C, svm_max_iter=SEARCH_SVM_MAX_ITER), list(grid)
-    )
+    means = fold_accuracies(with_folds(data.train), len(data.labels), grid, FOLDS).mean(axis=1).tolist()
     best = max(range(len(grid)), key=lambda i: (means[i], -i))
     refit_and_report(spark, data, estimator("svm", data, data.n_train(), C=grid[best]), "svm-search-report")
     rows = [(float(c), float(m), i == best) for i, (c, m) in enumerate(zip(grid, means))]
