@@ -30,6 +30,8 @@ from trendlens.llm.common import (
 
 # Labelled rows that the rules are fitted on, at most.
 MAX_LABELLED = 50_000
+# Tasks of each pass over that sample: a fit takes hundreds of short passes.
+FIT_TASKS = 2
 STATISTICS = [
     "words", "word_length", "upper_share", "digit_share", "symbol_share", "stop_marks", "line_breaks",
     "other_bytes", "distinct_share", "repeat_share",
@@ -104,13 +106,13 @@ def fit_rules(labelled: DataFrame, trees: int = 20, depth: int = 3, penalty: flo
     n, ones = labelled.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < ones < n:
         return [((), float(np.log((ones + 0.5) / (n - ones + 0.5))))]
-    data = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(labelled).persist()
+    data = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(labelled.coalesce(FIT_TASKS)).persist()
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, seed=7, subsamplingRate=0.7, featureSubsetStrategy="0.5"
     ).fit(data)
     data.unpersist()
     rules = list(dict.fromkeys(rule for tree in forest._java_obj.trees() for rule in tree_rules(tree.rootNode())))
-    held = labelled.select("label", *[rule_column(r).alias(f"r{i}") for i, r in enumerate(rules)])
+    held = labelled.coalesce(FIT_TASKS).select("label", *[rule_column(r).alias(f"r{i}") for i, r in enumerate(rules)])
     held = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(held)
     held = held.select("label", "features").persist()
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=200).fit(held)
