@@ -66,6 +66,22 @@ def test_likeness_estimates_generalised_jaccard(spark, odd_docs):
         assert got == pytest.approx(sum((a & b).values()) / sum((a | b).values()), abs=0.15)
 
 
+def test_default_fingerprints_estimate_similarity_closely(spark):
+    # Made-up texts: each pair shares the first part of its words, some of them repeated.
+    rows, exact = [], []
+    for i in range(300):
+        shared = [f"s{i}x{j % 35}" for j in range(40)]
+        a, b = ([*shared, *(f"{side}{i}x{j}" for j in range(40))] for side in "ab")
+        pairs = [Counter(zip(words, [*words[1:], None])) for words in (a, b)]
+        exact.append(sum((pairs[0] & pairs[1]).values()) / sum((pairs[0] | pairs[1]).values()))
+        rows += [(i, "a", " ".join(a)), (i, "b", " ".join(b))]
+    prints = weighted_fingerprints(spark.createDataFrame(rows, "pair int, side string, text string"))
+    both = prints.groupBy("pair").pivot("side", ["a", "b"]).agg(F.first("fingerprint"))
+    got = np.array([r[0] for r in both.orderBy("pair").select(likeness(F.col("a"), F.col("b"))).collect()])
+    assert abs(got.mean() - np.mean(exact)) < 0.015
+    assert np.sqrt(np.mean((got - exact) ** 2)) < 0.07
+
+
 def test_equal_texts_share_a_fingerprint(spark, odd_docs):
     rows = weighted_fingerprints(odd_docs.select(F.monotonically_increasing_id().alias("row"), "text")).collect()
     assert len(rows) == odd_docs.count()

@@ -3,7 +3,7 @@
 Each fingerprint position draws one word pair of the text, the same one for all
 texts in which that pair's weight dominates alike, so two fingerprints agree at
 a position with a probability equal to the texts' generalised Jaccard similarity.
-The gamma variables of a draw come from a hash of the pair.  Built-in Spark
+The random variables of a draw come from hashes of the pair.  Built-in Spark
 functions do all the work.
 """
 
@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 24
-BITS = 20
+SAMPLES = 64
+ORDER_BITS = 47
 BELOW_HASH = 1 << 20
 
 
-def uniform(draw: Column, shift: int) -> Column:
-    """A number between 0 and 1 from ``BITS`` bits of a hash."""
-    return (F.shiftrightunsigned(draw, shift).bitwiseAND(F.lit((1 << BITS) - 1)) + 0.5) / float(1 << BITS)
+def uniform(draw: Column, shift: int, bits: int) -> Column:
+    """A number between 0 and 1 from ``bits`` bits of a hash."""
+    return (F.shiftrightunsigned(draw, shift).bitwiseAND(F.lit((1 << bits) - 1)) + 0.5) / float(1 << bits)
 
 
 def term_runs(text: Column) -> tuple[Column, Column]:
@@ -40,19 +40,22 @@ def sample(number: int) -> Column:
 
     Weights are rounded down to levels a gamma-distributed ratio r apart, with a
     random start b * r.  Then exp(-b * r) and exp(-(1 - b) * r) are independent
-    uniform numbers, so they are drawn directly, and a weight of 1 has level 0
-    without further work.  The upper half of the result orders draws, the lower half
-    names the term and its level.
+    uniform numbers, ``below`` and ``above``.  A weight of 1 has level 0, and its
+    draw, a gamma variable times ``above``, is exponential: a uniform number u gives
+    it as -ln(1 - u).  So draws are compared by u, which for a weight of 1 is the hash
+    itself, and only a repeated term needs the gamma variable and ``above`` apart.
+    The upper bits of the result order draws, the lower 16 name the term and its level.
     """
     draw = F.xxhash64("term", F.lit(number))
-    gamma = -F.ln(uniform(draw, 0) * uniform(draw, BITS))
-    above = uniform(draw, 2 * BITS)
-    below = uniform(F.xxhash64("term", F.lit(number + BELOW_HASH)), 0)
-    one = F.col("weight") == 1
-    level = F.when(one, 0).otherwise(F.floor((F.ln("weight") - F.ln(below)) / -F.ln(above * below)))
-    scale = F.when(one, above).otherwise(above * F.pow(above * below, level))
-    order = F.least(gamma * scale, F.lit(31.0))
-    return F.shiftleft((order * (1 << 26)).cast("long"), 32).bitwiseOR((F.col("name") + level).bitwiseAND(F.lit(0xFFFF)))
+    other = F.xxhash64("term", F.lit(number + BELOW_HASH))
+    first = -F.log1p(-uniform(draw, 64 - ORDER_BITS, ORDER_BITS))
+    above = first / (first - F.ln(uniform(other, 0, 32)))
+    below = uniform(other, 32, 32)
+    level = F.floor((F.ln("weight") - F.ln(below)) / -F.ln(above * below))
+    order = (-F.expm1(-first * F.pow(above * below, level)) * float(1 << ORDER_BITS)).cast("long")
+    return F.when(
+        F.col("weight") == 1, F.shiftrightunsigned(draw, 1).bitwiseAND(F.lit(-0x10000)).bitwiseOR(F.col("name"))
+    ).otherwise(F.shiftleft(order, 16).bitwiseOR((F.col("name") + level).bitwiseAND(F.lit(0xFFFF))))
 
 
 def weighted_fingerprints(texts: DataFrame, samples: int = SAMPLES) -> DataFrame:
@@ -71,7 +74,7 @@ def weighted_fingerprints(texts: DataFrame, samples: int = SAMPLES) -> DataFrame
         lambda at, i: F.struct(F.get("terms", at).alias("term"), (F.get("begins", i + 1) - at).alias("weight")),
     )
     rows = runs.select(*keys, F.explode_outer(weighted).alias("one")).select(*keys, "one.term", "one.weight")
-    rows = rows.withColumn("name", F.xxhash64("term", F.lit("name")))
+    rows = rows.withColumn("name", F.xxhash64("term", F.lit("name")).bitwiseAND(F.lit(0xFFFF)))
     drawn = [F.min(F.when(F.col("term").isNotNull(), sample(k))).alias(f"s{k}") for k in range(samples)]
     digits = [F.substring(F.hex(F.coalesce(F.col(f"s{k}"), F.lit(0xFFFF)).bitwiseAND(F.lit(0xFFFF)) + 0x10000), 2, 4) for k in range(samples)]
     return rows.groupBy(*keys).agg(*drawn).select(*keys, F.lower(F.concat(*digits)).alias("fingerprint"))
