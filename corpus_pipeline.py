@@ -49,8 +49,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Tokenize the mix and place it in sequences of at most 4096 tokens."""
-    return packing.pack_documents(docs, vocabulary_path())
+    """Tokenize the mix and place it in sequences of at most 4096 tokens, numbered in training order."""
+    return packing.pack_documents_in_order(docs, vocabulary_path())
 
 
 STAGES = [

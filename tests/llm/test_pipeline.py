@@ -1,4 +1,5 @@
 import corpus_pipeline
+from trendlens.llm import packing
 
 
 def test_stages_keep_columns_and_drop_what_they_should(spark, odd_docs, sf001):
@@ -28,3 +29,13 @@ def test_near_duplicates_leave_one_of_each(spark, odd_docs, sf001):
 def test_run_reads_and_writes_whole_tables(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001).collect()
     assert packed and max(r.offset + r.length for r in packed) <= 4096
+
+
+def test_sequences_follow_the_written_order(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_RANGE", 50)
+    path = str(tmp_path / "ordered")
+    docs = spark.range(400).selectExpr("399 - id as doc_id", "repeat('word ', int(id % 7) * 100) as text", "id as turn")
+    docs.orderBy("turn").write.parquet(path)
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(path), sf001).collect()
+    assert len(packed) == 400
+    assert all(r.sequence_id >> 32 == (399 - r.doc_id) // 50 for r in packed)

@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from trendlens.session import shared_root
@@ -28,6 +30,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``row`` (the whole row) and ``place``, a unique number that rises in the order of writing.
+
+    Rows read from files are numbered by file name and row index, so tasks may read
+    them in any order.  Other rows are written first, to keep their numbers.
+    """
+    whole = F.struct(*docs.columns).alias("row")
+    try:
+        rows = docs.select(whole, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    except AnalysisException:
+        return cut_lineage(docs.select(whole)).withColumn("place", F.monotonically_increasing_id())
+    # File numbers are padded to five digits only; longer names hold later ones.
+    by_name = W.orderBy(F.length("file"), "file")
+    files = rows.select("file").distinct().select("file", (F.row_number().over(by_name) - 1).cast("long").alias("number"))
+    return rows.join(F.broadcast(files), "file").select("row", (F.shiftleft("number", 40) + F.col("at")).alias("place"))
+
+
 def id_remainder(column: str, modulus: int) -> Column:
     """crc32 of the id written as text, modulo ``modulus``: a stable fold number."""
     return F.crc32(F.col(column).cast("string")) % modulus

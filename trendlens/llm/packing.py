@@ -15,18 +15,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.common import cut_lineage, map_slices, read_documents
+from trendlens.llm.common import cut_lineage, map_slices, numbered_rows, read_documents
 from trendlens.llm.tokens import crc32_of, encoder, vocabulary_path
+from trendlens.operators.ranking import positions
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PIECES_PER_GROUP = 200_000
+# Pieces move within a range of this many when order counts: fewer keep it closer, but fill sequences less well.
+PIECES_PER_RANGE = 1024
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int) -> DataFrame:
     """Each document's token ids as pieces of at most ``max_tokens``.
 
     Only longer documents are cut.  A null or empty text is one piece that holds
-    the end id alone.
+    the end id alone.  ``place``, a document's number in the training order, stays.
     """
 
     def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -46,11 +49,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int) -> DataFrame
                 pa.array(start),
                 pa.array(length),
                 pa.array(sums, pa.int64()),
+                rows.column("place").take(pa.array(text)),
             ],
-            names=["doc_id", "piece", "start", "length", "ids_crc32"],
+            names=["doc_id", "piece", "start", "length", "ids_crc32", "place"],
         )
 
-    return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), cut, PIECE_SCHEMA)
+    return map_slices(docs.select(F.col("doc_id").cast("long"), "text", "place"), cut, f"{PIECE_SCHEMA}, place long")
 
 
 def best_fit(
@@ -135,6 +139,31 @@ def pack(
     )
 
 
+def pack_in_order(pieces: DataFrame, max_tokens: int = 4096) -> DataFrame:
+    """Like ``pack``, but sequences follow the order of ``place``.
+
+    Consecutive ranges of ``PIECES_PER_RANGE`` pieces are packed apart, and the
+    sequences of a range are numbered by the mean position of their pieces.
+    """
+    limits = (max_tokens, max_tokens, max_tokens * max_tokens)
+
+    def pack_range(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("position")
+        sequence, offset = best_fit(rows["length"].to_numpy(), limits, (1.0, 0.0, 0.0), "norm")
+        mean = np.bincount(sequence, rows["position"] - rows["position"].iloc[0]) / np.bincount(sequence)
+        rank = np.argsort(np.argsort(mean, kind="stable"))
+        number = int(rows["pack_range"].iloc[0])
+        rows = rows.drop(columns=["place", "position", "pack_range"])
+        return rows.assign(sequence_id=(number << 32) + rank[sequence], offset=offset)
+
+    return (
+        positions(pieces, ["place", "piece"], "place")
+        .withColumn("pack_range", F.floor(F.col("position") / PIECES_PER_RANGE))
+        .groupBy("pack_range")
+        .applyInPandas(pack_range, PIECE_SCHEMA + ", sequence_id long, offset long")
+    )
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as pieces placed in sequences of at most 4096 tokens."""
     return pack_documents(read_documents(spark, base_dir), vocabulary_path())
@@ -142,4 +171,11 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame, vocabulary: str, max_tokens: int = 4096) -> DataFrame:
     """Tokenize ``docs`` and pack them; one row per piece with its place."""
-    return pack(cut_lineage(token_pieces(docs, vocabulary, max_tokens)), max_tokens)
+    pieces = token_pieces(docs.select("doc_id", "text", F.lit(0).cast("long").alias("place")), vocabulary, max_tokens)
+    return pack(cut_lineage(pieces.drop("place")), max_tokens)
+
+
+def pack_documents_in_order(docs: DataFrame, vocabulary: str, max_tokens: int = 4096) -> DataFrame:
+    """Like ``pack_documents``, with sequences in the order in which ``docs`` were written."""
+    rows = numbered_rows(docs).select("row.doc_id", "row.text", "place")
+    return pack_in_order(cut_lineage(token_pieces(rows, vocabulary, max_tokens)), max_tokens)
