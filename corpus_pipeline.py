@@ -16,14 +16,12 @@ from trendlens.session import new_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep documents in which one of the labelled languages fills at least half the text.
-
-    Documents without letters, or without an id to name them by, go.
-    """
+    """Keep documents whose language can be told; without labelled languages to learn from, all stay."""
     model = language_mixture.fit_languages(docs)
-    found = language_mixture.predict_languages(docs.where("doc_id is not null"), model)
-    known = (F.col("lang_pred") != language_mixture.UNDETERMINED) & (F.col("languages")[0]["share"] >= 0.5)
-    return found.where(known).select("row.*")
+    if not model.languages:
+        return docs
+    found = language_mixture.predict_languages(docs, model)
+    return found.where(F.col("lang_pred") != language_mixture.UNDETERMINED).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -39,3 +39,14 @@ def test_sequences_follow_the_written_order(spark, sf001, tmp_path, monkeypatch)
     packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(path), sf001).collect()
     assert len(packed) == 400
     assert all(r.sequence_id >> 32 == (399 - r.doc_id) // 50 for r in packed)
+
+
+def test_language_stage_keeps_mixed_texts_and_unlabelled_corpora(spark, sf001):
+    # Made-up texts in three made-up languages, and one text that holds all three.
+    words = {"aa": "bada gada daba ", "bb": "lomi nilo molo ", "cc": "kesu tuke sute "}
+    rows = [(i, text * 60, lang) for i, (lang, text) in enumerate(words.items())]
+    rows += [(3, "".join(text * 60 for text in words.values()), None), (4, "123", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, sf001).collect()} == {0, 1, 2, 3}
+    unlabelled = docs.selectExpr("doc_id", "text", "cast(null as string) as lang")
+    assert corpus_pipeline.identify_language(spark, unlabelled, sf001).count() == 5
