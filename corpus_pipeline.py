@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm import language_mixture, mixing, packing, simhash, suffix_dedup
-from trendlens.llm.common import read_documents
+from trendlens.llm.common import numbered_rows, read_documents
 from trendlens.llm.tokens import vocabulary_path
 from trendlens.session import new_folder
 
@@ -25,10 +25,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, once."""
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one row of each SimHash group: the one with the smallest id, the first written among equal ids."""
+    rows = numbered_rows(docs)
+    groups = simhash.near_duplicate_groups(rows.select(F.col("place").alias("doc_id"), "row.text"))
+    ids = rows.select("place", F.col("row.doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "place")
+    first = (
+        groups.select(F.col("doc_id").alias("place"), "component_id")
+        .join(ids, "place")
+        .groupBy("component_id")
+        .agg(F.min(order)["place"].alias("place"))
+    )
+    return rows.join(first, "place", "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -41,9 +49,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
     A document of which the mix takes less than half is left out, as is an empty one.
     """
-    uses = mixing.mix_sources(docs).select(F.col("doc_id").alias("used_id"), "size", F.explode("passes").alias("use"))
-    uses = uses.where(F.col("use.taken") * 2 >= F.col("size")).select("used_id", "use.position")
-    return docs.join(uses, F.col("doc_id") == F.col("used_id")).orderBy("position", "doc_id").select(*docs.columns)
+    rows = numbered_rows(docs)
+    # Documents without an id are drawn by their text.
+    drawn = rows.select(F.coalesce("row.doc_id", F.xxhash64("row.text")).alias("doc_id"), "row.text", "row.source", "place")
+    uses = mixing.mix_sources(drawn, keep=("place",)).select("place", "size", F.explode("passes").alias("use"))
+    uses = uses.where(F.col("use.taken") * 2 >= F.col("size")).select("place", "use.position")
+    return rows.join(uses, "place").orderBy("position", "row.doc_id", "place").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

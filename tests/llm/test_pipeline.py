@@ -50,3 +50,12 @@ def test_language_stage_keeps_mixed_texts_and_unlabelled_corpora(spark, sf001):
     assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, sf001).collect()} == {0, 1, 2, 3}
     unlabelled = docs.selectExpr("doc_id", "text", "cast(null as string) as lang")
     assert corpus_pipeline.identify_language(spark, unlabelled, sf001).count() == 5
+
+
+def test_rows_without_an_id_or_with_a_shared_one_stay(spark, sf001):
+    texts = [" ".join(f"{name}{i}" for i in range(80)) for name in ("ant", "bee", "cow", "dog")]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in zip([None, None, 7, 7], texts)],
+                                 "doc_id long, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf001)
+        assert {(r.doc_id, r.text) for r in kept.collect()} == {(r.doc_id, r.text) for r in docs.collect()}

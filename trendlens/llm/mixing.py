@@ -55,7 +55,9 @@ def position_of(supplied: Column, ramp: Column) -> Column:
     return 2 * supplied / F.greatest(flat + F.sqrt(flat * flat + 4 * ramp * supplied), F.lit(1e-12))
 
 
-def mix_sources(docs: DataFrame, share: float = 1.5, max_repeats: int = 2) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, share: float = 1.5, max_repeats: int = 2, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """How many words of each document the mix takes, and when.
 
     Returns doc_id, source, size (words; a null text has none), source_size,
@@ -63,12 +65,14 @@ def mix_sources(docs: DataFrame, share: float = 1.5, max_repeats: int = 2) -> Da
     each time the document is used, the words taken and the training position.
     Within a source, documents follow a hash of their id; the last one reached is
     taken in part, so a source meets its target exactly.  A null source is a
-    source of its own, ordered last.
+    source of its own, ordered last.  The ``keep`` columns stay and tell rows of one
+    id apart.
     """
     sized = cut_lineage(
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             "source",
+            *keep,
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ).withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id"), 1))
     )
@@ -96,7 +100,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, max_repeats: int = 2) -> Da
             "target", "ramp",
         )
     )
-    in_run = W.partitionBy("source", "slot").orderBy("draw", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    in_run = W.partitionBy("source", "slot").orderBy("draw", "doc_id", "size", *keep).rowsBetween(W.unboundedPreceding, -1)
     start = F.col("run_start") + F.coalesce(F.sum("size").over(in_run), F.lit(0))
     placed = sized.join(
         runs, F.col("source").eqNullSafe(F.col("run_source")) & (F.col("slot") == F.col("run_slot"))
@@ -114,7 +118,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, max_repeats: int = 2) -> Da
         placed.withColumn("passes", F.array(*[one_pass(n) for n in range(max_repeats)]))
         .withColumn("taken", sum((F.col("passes")[n]["taken"] for n in range(max_repeats)), F.lit(0).cast("long")))
         .withColumn("passes", F.filter("passes", lambda p: p["taken"] > 0))
-        .select("doc_id", "source", "size", "source_size", "target", "taken", "passes")
+        .select("doc_id", "source", "size", "source_size", "target", "taken", "passes", *keep)
     )
 
 
