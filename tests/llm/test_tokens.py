@@ -92,6 +92,18 @@ def test_best_fit_keeps_every_limit_and_wastes_little(score):
     assert free.max() + 1 <= 1.01 * np.ceil(lengths.sum() / 100)
 
 
+def test_default_packing_weighs_all_three_rooms(spark):
+    lengths = np.random.default_rng(5).integers(1, 60, 1500)
+    rows = [(i, 0, 0, int(n), 0) for i, n in enumerate(lengths)]
+    packed = packing.pack(spark.createDataFrame(rows, packing.PIECE_SCHEMA), 64).collect()
+    found = [r.sequence_id for r in sorted(packed, key=lambda r: r.doc_id)]
+    limits = (64, 64, 64 * 64)
+    tokens_alone, _ = packing.best_fit(lengths, limits, (1.0, 0.0, 0.0), "norm")
+    assert found == packing.best_fit(lengths, limits, (1.0, 1.0, 1.0), "norm")[0].tolist()
+    assert found != tokens_alone.tolist()
+    assert max(found) <= tokens_alone.max()
+
+
 def test_groups_pack_apart_with_their_own_sequence_numbers(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_GROUP", 50)
     rows = spark.range(400).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), F.lit(0).cast("long").alias("start"),

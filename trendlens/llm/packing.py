@@ -20,7 +20,10 @@ from trendlens.llm.tokens import crc32_of, encoder, vocabulary_path
 from trendlens.operators.ranking import positions
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PIECES_PER_GROUP = 200_000
+# Sequences to compare a piece with grow with the group, so groups stay small.
+PIECES_PER_GROUP = 20_000
+# How much room left in tokens, documents and attention cost counts.
+WEIGHTS = (1.0, 1.0, 1.0)
 # Pieces move within a range of this many when order counts: fewer keep it closer, but fill sequences less well.
 PIECES_PER_RANGE = 1024
 
@@ -114,7 +117,7 @@ def pack(
     max_tokens: int = 4096,
     max_pieces: int | None = None,
     max_attention: int | None = None,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] = WEIGHTS,
     score: str = "norm",
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces`` by its ``length``.
@@ -149,7 +152,7 @@ def pack_in_order(pieces: DataFrame, max_tokens: int = 4096) -> DataFrame:
 
     def pack_range(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("position")
-        sequence, offset = best_fit(rows["length"].to_numpy(), limits, (1.0, 0.0, 0.0), "norm")
+        sequence, offset = best_fit(rows["length"].to_numpy(), limits, WEIGHTS, "norm")
         mean = np.bincount(sequence, rows["position"] - rows["position"].iloc[0]) / np.bincount(sequence)
         rank = np.argsort(np.argsort(mean, kind="stable"))
         number = int(rows["pack_range"].iloc[0])
