@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from trendlens.operators.joins import bounded_broadcast
 from trendlens.session import shared_root
 
 SLICE_BYTES = 4 << 20
@@ -44,7 +45,7 @@ def numbered_rows(docs: DataFrame) -> DataFrame:
     # File numbers are padded to five digits only; longer names hold later ones.
     by_name = W.orderBy(F.length("file"), "file")
     files = rows.select("file").distinct().select("file", (F.row_number().over(by_name) - 1).cast("long").alias("number"))
-    return rows.join(F.broadcast(files), "file").select("row", (F.shiftleft("number", 40) + F.col("at")).alias("place"))
+    return rows.join(bounded_broadcast(files), "file").select("row", (F.shiftleft("number", 40) + F.col("at")).alias("place"))
 
 
 def id_remainder(column: str, modulus: int) -> Column:
