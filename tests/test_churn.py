@@ -65,6 +65,82 @@ def test_label_codes_small_case(spark):
         sorted([(r.s, r.n) for r in out], key=str) == sorted([(1, 0), (0, 2), (1, 1), (None, None)], key=str)
 
 
+def test_codes_follow_code_points_and_numbers(spark, monkeypatch):
+    from trendlens.operators import encoding
+
+    # Made-up values: shared first bytes, code points beyond 16 bits, long numbers next to each other.
+    texts = ["", "prefix-b", "prefix-a", "prefix", "\uffee", "\U0001f600", "é", "Z", "a"]
+    numbers = [2**60 + 1, 2**60, -5, 10, 9, 0, 1, 2, 3]
+    df = spark.createDataFrame(list(zip(texts, numbers)) * 2, "s string, n long")
+    for bound in (50, 0):
+        monkeypatch.setattr(encoding, "VALUES_IN_EXPRESSION", bound)
+        coded = df.select("*", F.col("s").alias("s2")).select("s2", "s", "n", F.col("n").alias("n2"))
+        out = encoding.apply_codes(coded, encoding.fit_codes(df, ["s", "n"])).collect()
+        assert [(sorted(texts).index(r.s2), sorted(numbers).index(r.n2)) for r in out] == [(r.s, r.n) for r in out]
+
+
+def test_encoding_takes_few_jobs(spark, sf01):
+    spark.sparkContext.setJobGroup("encoding", "")
+    ch.churn_label_encode_job(spark, sf01).write.format("noop").mode("overwrite").save()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("encoding")) <= 15
+
+
+def test_split_shares_are_reported(spark, sf01):
+    split = ch.split_churn(spark, ch.encode_churn(spark, ch._churn(spark, sf01)).encoded)
+    counts = {}
+    for r in split.rows.where("Churn is not null").collect():
+        counts[r.split, r.Churn] = counts.get((r.split, r.Churn), 0) + 1
+    sizes = {s: sum(n for (t, _), n in counts.items() if t == s) for s in ("train", "test")}
+    assert {(r.split, r.Churn): (r.rows, r.share) for r in split.shares.collect()} == {
+        k: (n, pytest.approx(n / sizes[k[0]])) for k, n in counts.items()}
+
+
+def test_model_keeps_its_encoders(spark, sf01):
+    run = ch.train_churn_model(spark, sf01)
+    loaded = ch.ChurnModel.load(spark, run.folder)
+    codes = {(r.column_name, r.value): r.code for r in loaded.codes.collect()}
+    assert codes["Churn", "Yes"] == 1 and codes["Churn", "No"] == 0
+    assert {c for c, _ in codes} == set(ch.TEXT_COLUMNS)
+
+
+def test_matrix_has_all_cells_without_rows(spark):
+    from trendlens.ml.evaluation import confusion_matrix
+
+    none = spark.createDataFrame([], "y long, p long")
+    cells = confusion_matrix(none, "y", "p", labels_known=(0, 1)).collect()
+    assert sorted(map(tuple, cells)) == [(0, 0, 0), (0, 1, 0), (1, 0, 0), (1, 1, 0)]
+
+
+def test_head_features_and_boosting(spark, sf01):
+    churn = ch._churn(spark, sf01)
+    head = ch.churn_head_job(spark, sf01)
+    assert head.count() == 5 and head.exceptAll(churn).count() == 0
+    features = ch.churn_assemble_features_job(spark, sf01).collect()
+    encoded = ch.churn_label_encode_job(spark, sf01).na.drop().collect()
+    assert sorted((r.features, r.label) for r in features) == sorted(
+        ([float(r[c]) for c in ch.FEATURES], r.Churn) for r in encoded)
+    split = ch.complete_rows(ch.split_churn(spark, ch.encode_churn(spark, churn).encoded).rows)
+    test = split.where("split = 'test'")
+    scored = ch.churn_gradient_boosting_job(spark, sf01)
+    key = ["customerID", "UpdatedAt"]
+    assert scored.select(*key).exceptAll(test.select(*key)).count() == 0 and scored.count() == test.count()
+    rows = scored.collect()
+    assert all(r.prediction == (r.p_churn > 0.5) for r in rows)
+    right = sum(r.prediction == r.label for r in rows) / len(rows)
+    assert right >= max(sum(r.label == c for r in rows) for c in (0, 1)) / len(rows) - 0.1
+
+
+def test_approximate_quartiles_are_near_the_exact_ranks(spark, sf01):
+    rows = {r.column_name: r for r in ch.approx_churn_quartiles_job(spark, sf01).collect()}
+    assert set(rows) == {"tenure", "MonthlyCharges", "TotalCharges"}
+    for name, r in rows.items():
+        values = np.array([x[0] for x in ch._churn(spark, sf01).select(name).dropna().collect()], float)
+        for share, found in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            low, high = np.mean(values < found), np.mean(values <= found)
+            assert low - 0.01 <= share <= high + 0.01
+
+
 def test_drop_unknown_column_is_error(spark, sf001):
     from trendlens.operators.profile import drop_columns
     from trendlens.sources.tables import Tables
@@ -113,7 +189,7 @@ def test_logistic_matches_numpy_optimum(spark, sf01):
 def test_report_and_scoring(spark, sf01):
     report = {(r.split, r["class"]): r for r in ch.churn_model_train_report_job(spark, sf01).collect()}
     test_acc = report[("test", "accuracy")].f1
-    split = ch.split_churn(spark, ch.encode_churn(spark, ch._churn(spark, sf01)).encoded)
+    split = ch.split_churn(spark, ch.encode_churn(spark, ch._churn(spark, sf01)).encoded).rows
     rows = ch.complete_rows(split)
     train = rows.where("split = 'train'")
     major = train.groupBy("Churn").count().orderBy(F.desc("count")).first()["Churn"]

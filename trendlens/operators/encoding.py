@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlens.operators.joins import BROADCAST_MAX_ROWS
+from trendlens.operators.joins import bounded_broadcast
 from trendlens.operators.ranking import positions
+from trendlens.session import stored
 
-CODES_SCHEMA = "column_name string, value string, code bigint"
+VALUES_IN_EXPRESSION = 50
 
 
 def text_sort_number(col: Column) -> Column:
@@ -36,40 +37,41 @@ def string_columns(df: DataFrame) -> list[str]:
 
 
 def fit_codes(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Learn the value-to-code table of ``columns`` (default: every text column)."""
+    """Learn the value-to-code table of ``columns`` (default: every text column), stored for reuse.
+
+    The distinct values of all columns come from one pass over ``df`` and are numbered together.
+    """
     cols = list(columns) if columns is not None else string_columns(df)
-    frames = []
-    for c in cols:
-        dtype = df.schema[c].dataType
-        values = df.select(F.col(f"`{c}`").alias("_v")).where(F.col("_v").isNotNull()).distinct()
-        if isinstance(dtype, T.StringType):
-            key = text_sort_number(F.col("_v"))
-        else:
-            key = F.col("_v").cast("double")
-        values = values.withColumn("_k", key).withColumn("column_name", F.lit(c))
-        ranked = positions(values, ["_v"], "_k", part_cols=["column_name"], out_col="code")
-        frames.append(ranked.select("column_name", F.col("_v").cast("string").alias("value"), "code"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    texts = [c for c in cols if isinstance(df.schema[c].dataType, T.StringType)]
+    whole = [c for c in cols if isinstance(df.schema[c].dataType, T.IntegralType)]
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols]
+    values = df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull()).distinct()
+    is_text = F.col("column_name").isin(texts)
+    number = F.when(is_text, text_sort_number(F.col("value")).cast("double")).otherwise(F.col("value").try_cast("double"))
+    # Whole numbers beyond 2^53 can share a double, so they are compared as they are, too.
+    exact = F.when(F.col("column_name").isin(whole), F.col("value").try_cast("bigint"))
+    values = stored(values.withColumn("_number", number).withColumn("_whole", exact), "label-values")
+    ranked = positions(values, ["_number", "_whole", "value"], "_number", part_cols=["column_name"], out_col="code")
+    return stored(ranked.select("column_name", "value", "code"), "label-codes")
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Replace each coded column by its code; null and unseen values become null.
 
-    Columns keep their place in the table.  The code table is joined once per
-    column, broadcast when its size allows.
+    Columns keep their place in the table.  Columns with few values are looked up within the
+    expression; each other one takes a join, broadcast when its size allows.
     """
-    coded_cols = [r.column_name for r in codes.select("column_name").distinct().collect()]
-    cols = [c for c in (columns or df.columns) if c in coded_cols]
-    small = codes.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-    out = df
-    for i, c in enumerate(cols):
-        one = codes.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"_val{i}"), F.col("code").alias(f"_code{i}")
-        )
-        one = F.broadcast(one) if small else one
-        out = out.join(one, F.col(f"`{c}`").cast("string") == F.col(f"_val{i}"), "left")
-        out = out.withColumn(c, F.col(f"_code{i}")).drop(f"_val{i}", f"_code{i}")
+    # Codes count up from 0, so the first of them tell which columns have more values.
+    known: dict[str, list[Column]] = {}
+    for r in codes.where(F.col("code") <= VALUES_IN_EXPRESSION).collect():
+        known.setdefault(r.column_name, []).extend((F.lit(r.value), F.lit(r.code)))
+    cols = [c for c in (columns or df.columns) if c in known]
+    few = [c for c in cols if len(known[c]) <= 2 * VALUES_IN_EXPRESSION]
+    out = df.withColumns({c: F.create_map(*known[c])[F.col(f"`{c}`").cast("string")] for c in few})
+    for c in cols:
+        if c in few:
+            continue
+        one = codes.where(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+        out = out.join(bounded_broadcast(one), F.col(f"`{c}`").cast("string") == F.col("_value"), "left")
+        out = out.withColumn(c, F.col("_code")).drop("_value", "_code")
     return out.select(*df.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trendlens.operators.joins import bounded_broadcast
+from trendlens.operators.quantiles import exact_quantiles
 
 CHURN_NUMERIC = ("MonthlyCharges", "TotalCharges", "tenure")
 CHURN_CATEGORICAL = (
@@ -140,9 +141,8 @@ def category_class_counts(df: DataFrame, features: Sequence[str] = CHURN_CATEGOR
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of each column.
 
-    Quartiles interpolate linearly at position (count - 1) * p.  ``percentile``
-    keeps one counter per distinct value, which is small for coded and
-    two-decimal columns; use :func:`approx_quartiles` for high-cardinality ones.
+    Quartiles interpolate linearly at position (count - 1) * p and are found for all
+    columns together; use :func:`approx_quartiles` where a sketch is near enough.
     """
     cols = list(columns or df.columns)
     aggs = []
@@ -151,18 +151,20 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         aggs += [
             F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
             F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"p{i}"),
         ]
-    row = df.agg(*aggs)
-    return row.select(F.inline(F.array(*[
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("double").alias("value")) for c in cols])
+    quartiles = exact_quantiles(df.select(F.inline(values)), "column_name", "value")
+    stats = df.agg(*aggs).select(F.inline(F.array(*[
         F.struct(
             F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
             F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-            F.col(f"p{i}")[0].alias("q25"), F.col(f"p{i}")[1].alias("q50"), F.col(f"p{i}")[2].alias("q75"),
             F.col(f"hi{i}").alias("max"),
         )
         for i, c in enumerate(cols)
     ])))
+    return stats.join(bounded_broadcast(quartiles), "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
+    )
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str] = CHURN_NUMERIC[::-1],

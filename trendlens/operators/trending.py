@@ -196,11 +196,15 @@ def top_by_metric(stats: DataFrame, metric: str, k: int = 10, key: str = "title"
     return top_k(stats.select(*cols), f"{metric}_max", k, key)
 
 
+def seconds_between(later: Column, earlier: Column) -> Column:
+    """Exact seconds from ``earlier`` to ``later`` as a decimal, in any session time zone."""
+    return (later - earlier).cast("interval second").cast("decimal(18,6)")
+
+
 def late_rows(df: DataFrame, hours: float = 24.0, event_col: str = "trending_time",
               arrival_col: str = "ingested_at") -> DataFrame:
     """Rows whose arrival is more than ``hours`` after the event, with the delay in hours."""
-    delay = (F.unix_micros(F.col(arrival_col).cast("timestamp"))
-             - F.unix_micros(F.col(event_col).cast("timestamp"))) / F.lit(3_600_000_000.0)
+    delay = seconds_between(F.col(arrival_col), F.col(event_col)).cast("double") / 3600
     return df.withColumn("delay_hours", delay).where(F.col("delay_hours") > F.lit(hours))
 
 

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString, SQLTransformer
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, NGram, SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from trendlens.ml import text_features as tf
 from trendlens.ml.linear_svm import LinearSvm, fold_accuracies
 from trendlens.operators import ranking
 from trendlens.plans.text_prep import prepared_texts
-from trendlens.session import new_folder
+from trendlens.session import new_folder, stored
 
 DEV_FRACTION = 0.2
 SEED = 11
@@ -316,23 +317,41 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select("snapshot_id", "predicted_category_id")
 
 
-def model_parameters(model: PipelineModel) -> dict:
-    """The parameters that define the text model, read from its stages."""
-    stages = model.stages
-    counts = next(s for s in stages if s.__class__.__name__ == "CountVectorizerModel")
-    forest = next(s for s in stages if s.__class__.__name__ == "RandomForestClassificationModel")
-    tok = stages[0]
+def asked_parameters() -> dict[str, float]:
+    """The settings that define the final text model."""
+    return {"min_df": FINAL_MIN_DF, "max_df": MAX_DF, "ngram_min": 1, "ngram_max": 1,
+            "num_trees": FINAL_TREES, "max_depth": FINAL_DEPTH, "seed": SEED}
+
+
+def model_parameters(model: PipelineModel) -> dict[str, float]:
+    """The same settings as the stages of ``model`` report them."""
+    counts = next(s for s in model.stages if isinstance(s, CountVectorizerModel))
+    forest = next(s for s in model.stages if isinstance(s, RandomForestClassificationModel))
+    sizes = [s.getN() for s in model.stages if isinstance(s, NGram)] or [1]
     return {
-        "min_df": counts.getOrDefault(counts.minDF), "max_df": counts.getOrDefault(counts.maxDF),
-        "token_pattern": tok.getPattern(), "ngram_range": "1,1",
-        "num_trees": forest.getNumTrees, "max_depth": forest.getOrDefault(forest.maxDepth),
-        "seed": forest.getOrDefault(forest.seed), "vocabulary_size": len(counts.vocabulary),
+        "min_df": counts.getMinDF(), "max_df": counts.getMaxDF(), "ngram_min": min(sizes), "ngram_max": max(sizes),
+        "num_trees": forest.getNumTrees, "max_depth": forest.getMaxDepth(), "seed": forest.getSeed(),
     }
 
 
+def reload_model(spark: SparkSession, final: FinalModel) -> tuple[PipelineModel, DataFrame]:
+    """The saved model, and a stored table of its parameters beside those asked for."""
+    model = PipelineModel.load(final.folder)
+    loaded = model_parameters(model)
+    rows = [(name, float(asked), float(loaded[name])) for name, asked in asked_parameters().items()]
+    table = spark.createDataFrame(rows, "parameter string, asked double, loaded double")
+    return model, stored(table.coalesce(1), "category-model-parameters")
+
+
+def category_model_parameters_job(spark, base_dir):
+    """Parameters of the final model as saved and loaded again; depth is at most the engine's largest."""
+    return reload_model(spark, fit_final_model(spark, base_dir))[1]
+
+
 def category_model_train_save_job(spark, base_dir):
+    """Report the final model on train and dev rows, and as reloaded; its parameters are listed in a table."""
     final = fit_final_model(spark, base_dir)
-    reloaded = PipelineModel.load(final.folder)
+    reloaded, _ = reload_model(spark, final)
     split = final.data.split
 
     def pairs(model, part, name):
@@ -351,12 +370,9 @@ def category_model_train_save_job(spark, base_dir):
 
 
 def model_save_load_job(spark, base_dir):
-    """Predictions on dev rows before saving and after reloading, plus the reloaded parameters."""
+    """Predictions on dev rows before saving and after reloading; the reloaded parameters are listed in a table."""
     final = fit_final_model(spark, base_dir)
-    reloaded = PipelineModel.load(final.folder)
-    params = model_parameters(reloaded)
-    spark.createDataFrame([(k, str(v)) for k, v in params.items()], "name string, value string") \
-        .coalesce(1).write.json(f"{final.folder}-parameters")
+    reloaded, _ = reload_model(spark, final)
     dev = final.data.split.where(F.col("split") == "dev")
     before = score(final.model, dev).withColumnRenamed("predicted_category_id", "before")
     after = score(reloaded, dev).withColumnRenamed("predicted_category_id", "after")

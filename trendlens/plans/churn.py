@@ -92,18 +92,12 @@ def approx_churn_quartiles_job(spark, base_dir):
 class EncodedChurn:
     codes: DataFrame      # (column_name, value, code)
     encoded: DataFrame    # ids + coded columns, table order
-    codes_path: str
 
 
 def encode_churn(spark: SparkSession, churn: DataFrame) -> EncodedChurn:
-    """Learn codes of the text columns (ids excluded), store them, and encode."""
-    modelling = profile.drop_columns(churn, list(ID_COLUMNS))
-    codes = encoding.fit_codes(modelling, list(TEXT_COLUMNS))
-    path = new_folder(spark, "churn-codes")
-    codes.write.parquet(path)
-    stored = spark.read.parquet(path)
-    encoded = encoding.apply_codes(churn, stored, list(TEXT_COLUMNS))
-    return EncodedChurn(stored, encoded, path)
+    """Learn and store codes of the text columns, and encode."""
+    codes = encoding.fit_codes(churn, list(TEXT_COLUMNS))
+    return EncodedChurn(codes, encoding.apply_codes(churn, codes, list(TEXT_COLUMNS)))
 
 
 def churn_label_encode_job(spark, base_dir):
@@ -116,25 +110,38 @@ def churn_describe_job(spark, base_dir):
     return profile.describe(profile.drop_columns(enc.encoded, list(ID_COLUMNS)))
 
 
-def split_churn(spark: SparkSession, encoded: DataFrame) -> DataFrame:
-    """Exact 70/30 split of the encoded rows, stored so every step sees the same rows."""
-    split = ranking.split_random(encoded, TEST_FRACTION, SPLIT_SEED)
-    path = new_folder(spark, "churn-split")
-    split.write.parquet(path)
-    return spark.read.parquet(path)
+@dataclass
+class ChurnSplit:
+    rows: DataFrame       # encoded rows marked train or test
+    shares: DataFrame     # churn shares within each of them
+
+
+def split_churn(spark: SparkSession, encoded: DataFrame) -> ChurnSplit:
+    """Exact 70/30 split of the encoded rows, stored with its churn shares."""
+    folder = new_folder(spark, "churn-split")
+    ranking.split_random(encoded, TEST_FRACTION, SPLIT_SEED).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    split_class_shares(rows).write.parquet(f"{folder}/shares")
+    return ChurnSplit(rows, spark.read.parquet(f"{folder}/shares"))
 
 
 def churn_split_random_job(spark, base_dir):
     enc = encode_churn(spark, _churn(spark, base_dir))
-    return profile.drop_columns(split_churn(spark, enc.encoded), list(ID_COLUMNS))
+    return profile.drop_columns(split_churn(spark, enc.encoded).rows, list(ID_COLUMNS))
 
 
 def split_class_shares(split: DataFrame) -> DataFrame:
-    """Churn shares within train and within test."""
-    counts = split.groupBy("split", TARGET).agg(F.count(F.lit(1)).alias("rows"))
+    """Churn shares within train and within test, over rows whose churn is known."""
+    counts = split.where(F.col(TARGET).isNotNull()).groupBy("split", TARGET).agg(F.count(F.lit(1)).alias("rows"))
     return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("split")))
 
 
+def churn_split_shares_job(spark, base_dir):
+    """Whether the random split kept the churn shares alike in train and test."""
+    enc = encode_churn(spark, _churn(spark, base_dir))
+    return split_churn(spark, enc.encoded).shares
+
+
 def complete_rows(df: DataFrame) -> DataFrame:
     """Rows with no null feature or target."""
     return df.na.drop(how="any", subset=[*FEATURES, TARGET])
@@ -159,16 +166,18 @@ def churn_assemble_features_job(spark, base_dir):
 
 @dataclass
 class ChurnModel:
+    """A fitted model and the codes it was fitted on, kept in one folder."""
+
     model: PipelineModel
     codes: DataFrame
-    folder: str
 
-    def save(self) -> None:
-        self.model.write().save(f"{self.folder}/model")
+    def save(self, folder: str) -> None:
+        self.codes.write.parquet(f"{folder}/codes")
+        self.model.write().save(f"{folder}/model")
 
     @staticmethod
-    def load(spark: SparkSession, folder: str, codes_path: str) -> ChurnModel:
-        return ChurnModel(PipelineModel.load(f"{folder}/model"), spark.read.parquet(codes_path), folder)
+    def load(spark: SparkSession, folder: str) -> ChurnModel:
+        return ChurnModel(PipelineModel.load(f"{folder}/model"), spark.read.parquet(f"{folder}/codes"))
 
 
 def fit_churn_logistic(train: DataFrame, C: float = 1.0) -> PipelineModel:
@@ -194,19 +203,18 @@ def _prepare(df: DataFrame) -> DataFrame:
 
 @dataclass
 class ChurnRun:
-    encoded: EncodedChurn
     split: DataFrame
     model: ChurnModel
+    folder: str
 
 
 def train_churn_model(spark: SparkSession, base_dir: str) -> ChurnRun:
     enc = encode_churn(spark, _churn(spark, base_dir))
-    split = split_churn(spark, enc.encoded)
+    split = split_churn(spark, enc.encoded).rows
     train = complete_rows(split.where(F.col("split") == "train"))
-    pipeline = fit_churn_logistic(train)
-    model = ChurnModel(pipeline, enc.codes, new_folder(spark, "churn-model"))
-    model.save()
-    return ChurnRun(enc, split, model)
+    model, folder = ChurnModel(fit_churn_logistic(train), enc.codes), new_folder(spark, "churn-model")
+    model.save(folder)
+    return ChurnRun(split, model, folder)
 
 
 def score_split(run: ChurnRun) -> DataFrame:
@@ -246,8 +254,7 @@ def churn_confusion_matrix_job(spark, base_dir):
 
 def churn_gradient_boosting_job(spark, base_dir):
     enc = encode_churn(spark, _churn(spark, base_dir))
-    split = split_churn(spark, enc.encoded)
-    rows = assemble(complete_rows(split))
+    rows = assemble(complete_rows(split_churn(spark, enc.encoded).rows))
     train = rows.where(F.col("split") == "train")
     train = train.repartition(models.training_partitions(train.count())).persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.where(F.col("split") == "test")
@@ -262,7 +269,7 @@ def churn_gradient_boosting_job(spark, base_dir):
 def churn_model_score_job(spark, base_dir):
     """Score each customer's latest record with the stored model and code tables."""
     run = train_churn_model(spark, base_dir)
-    model = ChurnModel.load(spark, run.model.folder, run.encoded.codes_path)
+    model = ChurnModel.load(spark, run.folder)
     latest = latest_per_key(_churn(spark, base_dir), "customerID", "UpdatedAt")
     coded = encoding.apply_codes(latest, model.codes, [c for c in TEXT_COLUMNS if c != TARGET])
     usable = F.lit(True)
@@ -318,7 +325,7 @@ def churn_ingest_validate_job(spark, base_dir):
 
 
 def churn_latest_upsert_job(spark, base_dir):
-    """Merge the monthly records into a latest-state table, month by month."""
+    """Merge all monthly records that a latest-state table lacks, in one pass."""
     churn = _churn(spark, base_dir)
     table = LatestStateTable(spark, new_folder(spark, "churn-latest"), "customerID", "UpdatedAt",
                              CHURN_SCHEMA)

@@ -17,7 +17,6 @@ from trendlens.functions import emoji as em
 from trendlens.functions import language as lg
 from trendlens.operators import ranking
 from trendlens.operators import trending as tr
-from trendlens.operators.joins import bounded_broadcast
 from trendlens.session import new_folder
 from trendlens.sources import documents
 from trendlens.sources.tables import Tables
@@ -205,18 +204,10 @@ def category_lookup_build_job(spark, base_dir):
     return spark.read.parquet(path)
 
 
-def _with_category_title(df: DataFrame, lookup: DataFrame) -> DataFrame:
-    return df.join(
-        bounded_broadcast(lookup.withColumnRenamed("title", "category_title")),
-        F.col("category_id").cast("string") == F.col("_lookup_id"), "left",
-    ).drop("_lookup_id")
-
-
 def trending_with_category_job(spark, base_dir):
     t = Tables(spark, base_dir)
-    lookup = documents.category_lookup(t.category_docs).withColumnRenamed("category_id", "_lookup_id")
     base = tr.second_half_snapshots(t.video_trending).select("snapshot_id", "category_id")
-    return _with_category_title(base, lookup).select("snapshot_id", "category_id", "category_title")
+    return documents.with_category_title(base, t.category_docs).select("snapshot_id", "category_id", "category_title")
 
 
 def category_engagement_job(spark, base_dir):
@@ -226,8 +217,7 @@ def category_engagement_job(spark, base_dir):
         F.count(F.lit(1)).alias("snapshots"), F.count_distinct("video_id").alias("videos"),
         F.count_distinct("title").alias("titles"),
     )
-    lookup = documents.category_lookup(t.category_docs).withColumnRenamed("category_id", "_lookup_id")
-    return _with_category_title(stats, lookup).select(
+    return documents.with_category_title(stats, t.category_docs).select(
         "category_id", "category_title", "snapshots", "videos", "titles"
     )
 

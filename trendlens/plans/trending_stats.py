@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.operators import associations, growth
 from trendlens.operators import trending as tr
+from trendlens.operators.quantiles import exact_quantiles
+from trendlens.sources import documents
 from trendlens.sources.tables import Tables
 
 
@@ -124,3 +127,22 @@ def channel_trending_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct(F.to_date("trending_time")).alias("trending_days"),
         F.max("view").alias("peak_views"),
     )
+
+
+def tag_associations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags that go together on videos, and how much more often than chance."""
+    return associations.tag_associations(Tables(spark, base_dir).video_trending)
+
+
+def video_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views and likes of each video at its first and last second-half snapshot, and its largest jump."""
+    return growth.video_growth(_second_half(spark, base_dir))
+
+
+def time_to_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles of the hours from upload to first trending, per category."""
+    t = Tables(spark, base_dir)
+    quartiles = exact_quantiles(growth.hours_to_trend(t.video_trending), "category_id", "hours")
+    return documents.with_category_title(quartiles, t.category_docs).select(
+        "category_id", "category_title", F.col("values").alias("videos"), "q25", "q50", "q75"
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.operators.joins import bounded_broadcast
 from trendlens.sources.tables import CATEGORY_DOCS_SCHEMA
 
 
@@ -36,3 +37,10 @@ def category_lookup(docs: DataFrame) -> DataFrame:
     return items.groupBy(F.col("id").alias("category_id")).agg(
         F.max_by("title", F.struct("doc_id", "position")).alias("title")
     )
+
+
+def with_category_title(df: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``category_title``, the lookup's title of ``category_id``; null without a match."""
+    lookup = category_lookup(docs).select(F.col("category_id").alias("_lookup_id"), F.col("title").alias("category_title"))
+    known = F.col("category_id").cast("string") == F.col("_lookup_id")
+    return df.join(bounded_broadcast(lookup), known, "left").drop("_lookup_id")
