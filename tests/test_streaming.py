@@ -75,6 +75,26 @@ def test_ingest_drops_repeats_and_survives_restart(spark, landing):
     assert out.columns == VIDEO_TRENDING_SCHEMA.fieldNames()
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_quality_counts_equal_the_report_in_any_order(spark, order):
+    from trendlens.operators.quality import check_counts
+    from trendlens.streaming.quality import run_quality_counts
+
+    known = spark.createDataFrame([("10",), ("11",)], "id string")
+    late = (12, "c", T0, "C", "ch", T0 + dt.timedelta(hours=1), None, 99, 1, None, 3, 4, " \t\n", T0 + dt.timedelta(hours=24))
+    files = [[*FILES[0], late], FILES[1], FILES[2]]
+    folder, f = new_folder(spark, "t-quality-landing"), folders(spark, "quality")
+    for number, k in enumerate(order):
+        spark.createDataFrame(files[k], VIDEO_TRENDING_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{number}")
+        if number != 1:
+            run_quality_counts(spark, f"{folder}/*", f, known)
+    counts = {r.check: r["rows"] for r in run_quality_counts(spark, f"{folder}/*", f, known).collect()}
+    everything = spark.createDataFrame([r for part in files for r in part], VIDEO_TRENDING_SCHEMA)
+    assert counts == {r.check: r["rows"] for r in check_counts(everything, known).collect()}
+    assert counts == {"rows": 12, "null_title": 2, "null_description": 2, "blank_description": 1, "null_like": 12, "null_dislike": 11,
+                      "repeat": 4, "restated": 1, "late": 1, "publish_after_trending": 1, "unknown_category": 1}
+
+
 def test_daily_counts_allowance_and_restart(spark, landing):
     out = run_with_restart(spark, landing, lambda p, f: jobs.run_daily_counts(spark, p, f), "daily")
     rows, videos = defaultdict(int), defaultdict(set)

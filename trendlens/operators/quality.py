@@ -8,10 +8,11 @@ still counted cheaply.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import bounded_broadcast
+from trendlens.operators.trending import seconds_between
 from trendlens.streaming.tables import null_safe_key
 
 BLANK_RE = r"(?U)^\s*$"
@@ -42,49 +43,51 @@ def repeated_rows(df: DataFrame, id_col: str = "snapshot_id") -> DataFrame:
     return joined.where(F.col(id_col) > F.col("_first")).select(*df.columns)
 
 
-def check_counts(df: DataFrame, known_category_ids: DataFrame, late_hours: float = 24.0) -> DataFrame:
-    """(check, rows) for every check over all rows of ``df``."""
-    late = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
-            - F.unix_micros(F.col("trending_time").cast("timestamp"))) > F.lit(int(late_hours * 3_600_000_000))
+def is_late(hours: float = 24.0) -> Column:
+    """True for rows that arrived more than ``hours`` after they were seen trending."""
+    return seconds_between(F.col("ingested_at"), F.col("trending_time")) > F.lit(hours * 3600)
+
+
+def row_checks(df: DataFrame, known_category_ids: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """``df`` joined with the known categories, and the condition of each check that looks at one row alone."""
     known = known_category_ids.select(F.col("id").alias("_known")).distinct()
-    flagged = df.join(bounded_broadcast(known), F.col("category_id").cast("string") == F.col("_known"), "left")
-
-    def n(cond):
-        return F.count(F.when(cond, F.lit(1)))
-
-    simple = flagged.agg(
-        F.count(F.lit(1)).alias("rows"),
-        n(F.col("title").isNull()).alias("null_title"),
-        n(F.col("description").isNull()).alias("null_description"),
-        n(F.col("description").isNotNull() & F.col("description").rlike(BLANK_RE)).alias("blank_description"),
-        n(F.col("like").isNull()).alias("null_like"),
-        n(F.col("dislike").isNull()).alias("null_dislike"),
-        n(late).alias("late"),
-        n(F.col("publish_time") > F.col("trending_time")).alias("publish_after_trending"),
-        n(F.col("_known").isNull()).alias("unknown_category"),
+    joined = df.join(bounded_broadcast(known), F.col("category_id").cast("string") == F.col("_known"), "left")
+    return joined, {
+        "rows": F.lit(True),
+        "null_title": F.col("title").isNull(),
+        "null_description": F.col("description").isNull(),
+        "blank_description": F.col("description").rlike(BLANK_RE),
+        "null_like": F.col("like").isNull(),
+        "null_dislike": F.col("dislike").isNull(),
+        "late": is_late(),
+        "publish_after_trending": F.col("publish_time") > F.col("trending_time"),
+        "unknown_category": F.col("_known").isNull(),
+    }
+
+
+def as_check_rows(one_row: DataFrame) -> DataFrame:
+    """A row with one column per check as (check, rows) rows."""
+    return one_row.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("rows")) for c in one_row.columns
+    ])))
+
+
+def check_counts(df: DataFrame, known_category_ids: DataFrame) -> DataFrame:
+    """(check, rows) for every check over all rows of ``df``."""
+    joined, checks = row_checks(df, known_category_ids)
+    simple = joined.agg(*[F.count(F.when(condition, F.lit(1))).alias(name) for name, condition in checks.items()])
+    versions = df.groupBy(*[F.col(f"`{c}`") for c in content_columns(df)]).agg(F.count(F.lit(1)).alias("_copies"))
+    snapshots = versions.groupBy("video_id", "trending_time").agg(
+        F.sum(F.col("_copies") - 1).alias("_repeats"), F.count(F.lit(1)).alias("_versions")
     )
-    repeats = repeat_groups(df).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeat"))
-    content = F.struct(*[F.col(f"`{c}`") for c in content_columns(df)])
-    restated = (
-        df.groupBy("video_id", "trending_time").agg(F.count_distinct(content).alias("_versions"))
-        .agg(n(F.col("_versions") > 1).alias("restated"))
+    compared = snapshots.agg(
+        F.sum("_repeats").alias("repeat"), F.count(F.when(F.col("_versions") > 1, F.lit(1))).alias("restated")
     )
-
-    def long(one_row: DataFrame, names: list[str]) -> DataFrame:
-        return one_row.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("rows")) for c in names
-        ])))
-
-    simple_names = ["rows", "null_title", "null_description", "blank_description", "null_like", "null_dislike"]
-    later_names = ["late", "publish_after_trending", "unknown_category"]
-    return (long(simple, simple_names).unionByName(long(repeats, ["repeat"]))
-            .unionByName(long(restated, ["restated"])).unionByName(long(simple, later_names)))
+    return as_check_rows(simple).unionByName(as_check_rows(compared))
 
 
 def late_and_repeat_rows(df: DataFrame, late_hours: float = 24.0) -> DataFrame:
     """Rows set aside by the report, with the check that flagged them."""
-    late = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
-            - F.unix_micros(F.col("trending_time").cast("timestamp"))) > F.lit(int(late_hours * 3_600_000_000))
     return repeated_rows(df).withColumn("check", F.lit("repeat")).unionByName(
-        df.where(late).withColumn("check", F.lit("late"))
+        df.where(is_late(late_hours)).withColumn("check", F.lit("late"))
     )

@@ -33,7 +33,7 @@ def trending_quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame
     """Rows per data-quality check; repeat and late rows are written to a quarantine table."""
     t = Tables(spark, base_dir)
     snaps = t.video_trending
-    known = documents.category_items(t.category_docs).where(F.col("id").isNotNull()).select("id")
+    known = documents.known_category_ids(t.category_docs)
     qa.late_and_repeat_rows(snaps).write.parquet(new_folder(spark, "trending-quarantine"))
     return qa.check_counts(snaps, known)
 

@@ -39,6 +39,11 @@ def category_lookup(docs: DataFrame) -> DataFrame:
     )
 
 
+def known_category_ids(docs: DataFrame) -> DataFrame:
+    """The non-null ids of all listed categories, in the column ``id``."""
+    return category_items(docs).where(F.col("id").isNotNull()).select("id")
+
+
 def with_category_title(df: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``category_title``, the lookup's title of ``category_id``; null without a match."""
     lookup = category_lookup(docs).select(F.col("category_id").alias("_lookup_id"), F.col("title").alias("category_title"))

@@ -47,7 +47,7 @@ def snapshot_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
             .parquet(landing_dir))
 
 
-def _run(stream: DataFrame, checkpoint_dir: str, handler=None, output_mode: str = "append") -> None:
+def run_stream(stream: DataFrame, checkpoint_dir: str, handler=None, output_mode: str = "append") -> None:
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).outputMode(output_mode)
     query = writer.foreachBatch(handler).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -92,7 +92,7 @@ def run_snapshot_ingest(spark: SparkSession, landing_dir: str, folders: StreamFo
         seen = table.read(done).select("content_key")
         table.append(firsts.join(seen, "content_key", "left_anti"), batch_id, done)
 
-    _run(snapshot_stream(spark, landing_dir, files_per_trigger), folders.checkpoint, handle)
+    run_stream(snapshot_stream(spark, landing_dir, files_per_trigger), folders.checkpoint, handle)
     return table.read().drop("content_key")
 
 
@@ -138,7 +138,7 @@ def run_daily_counts(spark: SparkSession, landing_dir: str, folders: StreamFolde
         )
         daily.merge(changed, batch_id)
 
-    _run(snapshot_stream(spark, landing_dir, files_per_trigger), folders.checkpoint, handle)
+    run_stream(snapshot_stream(spark, landing_dir, files_per_trigger), folders.checkpoint, handle)
     return daily.read()
 
 
@@ -170,7 +170,7 @@ def run_title_duration(spark: SparkSession, landing_dir: str, folders: StreamFol
     def handle(changed: DataFrame, batch_id: int) -> None:
         table.merge(changed, batch_id)
 
-    _run(running, folders.checkpoint, handle, output_mode="update")
+    run_stream(running, folders.checkpoint, handle, output_mode="update")
     return table.read()
 
 
@@ -198,7 +198,7 @@ def run_language_tagging(spark: SparkSession, landing_dir: str, folders: StreamF
         rows = batch.select("snapshot_id", "title", "description")
         table.append(tag_title_and_description(rows, profile), batch_id, done)
 
-    _run(snapshot_stream(spark, landing_dir, files_per_trigger), folders.checkpoint, handle)
+    run_stream(snapshot_stream(spark, landing_dir, files_per_trigger), folders.checkpoint, handle)
     profile.unpersist()
     return table.read()
 
@@ -229,7 +229,7 @@ def run_category_scoring(spark: SparkSession, landing_dir: str, folders: StreamF
         texts = indonesian_all_text(tagged, dictionary)
         table.append(model.transform(texts).select("snapshot_id", "predicted_category_id"), batch_id, done)
 
-    _run(snapshot_stream(spark, landing_dir, files_per_trigger), folders.checkpoint, handle)
+    run_stream(snapshot_stream(spark, landing_dir, files_per_trigger), folders.checkpoint, handle)
     profile.unpersist()
     dictionary.unpersist()
     return table.read()
