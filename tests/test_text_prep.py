@@ -136,7 +136,7 @@ def test_small_emoji_cases(spark):
 
 def test_keep_first_per_title(spark, odd):
     p = tp.prepare(spark, odd)
-    target = p.target.select("snapshot_id", "title").collect()
+    target = tp.rows_in_language(spark, odd).select("snapshot_id", "title").collect()
     want = {}
     for r in target:
         if r.title not in want or r.snapshot_id < want[r.title]:
@@ -195,3 +195,96 @@ def test_category_json_round_trip(spark, sf001, tmp_path):
     back = documents.read_category_json(spark, str(tmp_path / "docs"))
     assert sorted(map(str, documents.category_items(back).collect())) == \
         sorted(map(str, documents.category_items(docs).collect()))
+
+
+# The text jobs on small tables, against the same steps in plain Python.
+
+@pytest.fixture(scope="module")
+def plain(odd):
+    """Second-half snapshots with language tags, the first Indonesian row of each title, and the emoji dictionary."""
+    profile = py_profile([(r["text"], r["lang"]) for r in _rows(odd, "language_texts", ["text", "lang"])])
+    langs = sorted({L for L, _ in profile})
+    cache = {}
+
+    def tag(text):
+        return cache.setdefault(text, py_detect(text, profile, langs))
+
+    rows = _rows(odd, "video_trending", ["snapshot_id", "video_id", "title", "description", "category_id", "trending_time"])
+    for r in rows:
+        r["title_lang"], r["desc_lang"] = tag(r["title"]), tag(r["description"])
+    half = [r for r in rows if r["trending_time"].month >= 7 and r["description"] is not None]
+    target = [r for r in half if "id" in (r["title_lang"], r["desc_lang"])]
+    first = {}
+    for r in sorted(target, key=lambda r: r["snapshot_id"]):
+        first.setdefault(r["title"], r)
+    dictionary = [(r["emoji"], r["name"]) for r in _rows(odd, "emoji_dictionary", ["emoji", "name"])]
+    return {"all": rows, "half": half, "target": target, "first": list(first.values()), "emoji": dictionary}
+
+
+def in_title(rows, dictionary):
+    return sorted((r["snapshot_id"], e) for r in rows if r["title"] for e, _ in dictionary if e in r["title"])
+
+
+def test_indonesian_rows_and_their_texts(spark, odd, plain):
+    got = {r.snapshot_id: (r.title_lang, r.desc_lang, r.category_id) for r in tp.filter_language_job(spark, odd).collect()}
+    assert got == {r["snapshot_id"]: (r["title_lang"], r["desc_lang"], r["category_id"]) for r in plain["target"]}
+    texts = {}
+    for r in plain["first"]:
+        parts = [py_demojize(r[c], plain["emoji"]) for c in ("title", "description")]
+        texts[r["snapshot_id"]] = (r["category_id"], None if None in parts else " ".join(parts))
+    for job in (tp.concat_text_job, tp.indonesian_text_prep_job):
+        assert {r.snapshot_id: (r.category_id, r.all_text) for r in job(spark, odd).collect()} == texts
+
+
+def test_title_emoji_rows_and_counts(spark, odd, plain):
+    hits = in_title(plain["first"], plain["emoji"])
+    assert hits
+    rows = tp.emoji_rows_job(spark, odd).collect()
+    assert sorted((r.snapshot_id, r.emoji) for r in rows) == hits
+    by_id = {r["snapshot_id"]: r for r in plain["first"]}
+    assert all((r.title, r.description, r.category_id) == tuple(by_id[r.snapshot_id][c] for c in ("title", "description", "category_id"))
+               for r in rows)
+    assert tuple(tp.emoji_count_job(spark, odd).first()) == (len(hits), len({i for i, _ in hits}))
+
+
+def test_languages_by_category_and_emoji(spark, odd, plain):
+    snapshots, videos = Counter(), defaultdict(set)
+    for r in plain["half"]:
+        key = r["category_id"], r["title_lang"]
+        snapshots[key] += 1
+        videos[key].add(r["video_id"])
+    got = {(r.category_id, r.title_lang): (r.snapshots, r.videos) for r in tp.language_by_category_job(spark, odd).collect()}
+    assert got == {k: (n, len(videos[k])) for k, n in snapshots.items()}
+    titles = {r["title"]: r["title_lang"] for r in plain["all"] if r["title"] is not None}
+    usage = Counter((lang, e, name) for t, lang in titles.items() for e, name in plain["emoji"] if e in t)
+    assert {(r.title_lang, r.emoji, r.name): r.titles for r in tp.emoji_usage_by_language_job(spark, odd).collect()} == usage
+
+
+def test_language_sample_is_tagged_and_stable(spark, odd, plain):
+    rows = tp.language_sample_job(spark, odd).collect()
+    half = {r["snapshot_id"]: r for r in plain["half"]}
+    assert len({r.snapshot_id for r in rows}) == 10
+    for r in rows:
+        want = half[r.snapshot_id]
+        assert (r.title_lang, r.desc_lang) == (want["title_lang"], want["desc_lang"])
+        assert r.description == want["description"].lower() and r.title == (want["title"] and want["title"].lower())
+    assert sorted(map(str, tp.language_sample_job(spark, odd).collect())) == sorted(map(str, rows))
+
+
+def test_detection_report_equals_profiles_learned_apart(spark, odd):
+    texts = [r for r in _rows(odd, "language_texts", ["text_id", "text", "lang"]) if r["text"] is not None]
+    pairs = []
+    for fold in range(5):
+        profile = py_profile([(r["text"], r["lang"]) for r in texts if r["text_id"] % 5 != fold])
+        langs = sorted({L for L, _ in profile})
+        pairs += [(r["lang"].strip().lower(), py_detect(r["text"], profile, langs)) for r in texts if r["text_id"] % 5 == fold]
+    report = {r["class"]: r for r in tp.language_detection_report_job(spark, odd).collect()}
+    classes = {c for pair in pairs for c in pair if c is not None}
+    assert set(report) == classes | {"accuracy", "macro avg", "weighted avg"}
+    for c in classes:
+        hits, said, true = (sum(x) for x in zip(*[(y == p == c, p == c, y == c) for y, p in pairs]))
+        assert report[c].support == true
+        assert report[c].precision == pytest.approx(hits / said if said else 0)
+        assert report[c].recall == pytest.approx(hits / true if true else 0)
+    assert report["accuracy"].f1 == pytest.approx(sum(y == p for y, p in pairs) / len(pairs))
+    assert report["accuracy"].support == report["macro avg"].support == len(pairs)

@@ -16,15 +16,17 @@ so a text repeated on many rows costs one scoring.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import bounded_broadcast
+from trendlens.session import stored
 
 MAX_NGRAM = 3
 SCORE_CHARS = 500
 SCORE_DIGITS = 9
-MAX_LABELS = 10_000
 
 
 def letter_ngrams(text: Column, max_chars: int | None = None, max_n: int = MAX_NGRAM) -> Column:
@@ -47,69 +49,105 @@ def letter_ngrams(text: Column, max_chars: int | None = None, max_n: int = MAX_N
     return F.flatten(F.transform(words, grams_of))
 
 
-def fit_profile(texts: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """(lang, ngram, n, count, log_prob) for every label and every n-gram seen.
+def ngram_counts(texts: DataFrame, text_col: str, lang_col: str, fold: Column) -> DataFrame:
+    """(fold, lang, ngram, count) of all texts; the empty n-gram counts the texts of a language."""
+    rows = texts.where(F.col(text_col).isNotNull()).select(
+        fold.alias("fold"), F.lower(F.trim(F.col(lang_col))).alias("lang"), letter_ngrams(F.col(text_col)).alias("grams")
+    )
+    seen = rows.select("fold", "lang", F.explode(F.array_append("grams", F.lit(""))).alias("ngram"))
+    return seen.groupBy("fold", "lang", "ngram").agg(F.count(F.lit(1)).alias("count"))
+
+
+def profiles_from_counts(counts: DataFrame) -> DataFrame:
+    """(fold, lang, ngram, n, count, log_prob) for every language and n-gram seen in a fold.
 
     log_prob = ln((count + 1) / (N(lang, n) + V(n))) where N counts the
     occurrences of length-n grams under the label and V the distinct length-n
     grams under all labels.
     """
-    rows = texts.where(F.col(text_col).isNotNull()).select(
-        F.lower(F.trim(F.col(lang_col))).alias("lang"), letter_ngrams(F.col(text_col)).alias("grams")
-    )
-    labels = [r.lang for r in rows.select("lang").distinct().limit(MAX_LABELS + 1).collect()]
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} language labels")
-    occurrences = rows.select("lang", F.explode("grams").alias("ngram"))
-    counts = occurrences.groupBy("lang", "ngram").agg(F.count(F.lit(1)).alias("count"))
-    counts = counts.withColumn("n", F.length("ngram"))
-    totals = counts.groupBy("lang", "n").agg(F.sum("count").alias("_N"))
-    grams = counts.select("ngram", "n").distinct()
-    vocab = grams.groupBy("n").agg(F.count(F.lit(1)).alias("_V"))
-    label_array = F.array(*[F.lit(x) for x in sorted(labels)]) if labels else F.array().cast("array<string>")
-    grid = grams.withColumn("lang", F.explode(label_array))
+    labels = counts.where(F.col("ngram") == "").groupBy("fold").agg(F.collect_set("lang").alias("labels"))
+    counts = counts.where(F.col("ngram") != "").withColumn("n", F.length("ngram"))
+    totals = counts.groupBy("fold", "lang", "n").agg(F.sum("count").alias("_N"))
+    grams = counts.select("fold", "ngram", "n").distinct()
+    vocab = grams.groupBy("fold", "n").agg(F.count(F.lit(1)).alias("_V"))
+    grid = grams.join(bounded_broadcast(labels), "fold").withColumn("lang", F.explode("labels")).drop("labels")
     full = (
-        grid.join(counts.select("lang", "ngram", "count"), ["lang", "ngram"], "left")
-        .join(bounded_broadcast(totals), ["lang", "n"], "left")
-        .join(bounded_broadcast(vocab), "n")
+        grid.join(counts.select("fold", "lang", "ngram", "count"), ["fold", "lang", "ngram"], "left")
+        .join(bounded_broadcast(totals), ["fold", "lang", "n"], "left")
+        .join(bounded_broadcast(vocab), ["fold", "n"])
         .fillna(0, subset=["count", "_N"])
     )
     log_prob = F.log((F.col("count") + 1) / (F.col("_N") + F.col("_V")))
     return full.select(
-        "lang", "ngram", F.col("n").cast("bigint").alias("n"), F.col("count").cast("bigint").alias("count"),
+        "fold", "lang", "ngram", F.col("n").cast("bigint").alias("n"), F.col("count").cast("bigint").alias("count"),
         log_prob.alias("log_prob"),
     )
 
 
+def fit_profile(texts: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """(lang, ngram, n, count, log_prob) for every label and every n-gram seen."""
+    counts = stored(ngram_counts(texts, text_col, lang_col, F.lit(0)), "ngram-counts")
+    return profiles_from_counts(counts).drop("fold")
+
+
+def fit_held_out_profiles(texts: DataFrame, fold: Column, folds: int, text_col: str = "text",
+                          lang_col: str = "lang") -> DataFrame:
+    """For each fold 0 to ``folds`` - 1, the profile of the texts outside it, with its number in ``fold``.
+
+    Texts are read once: a fold's own counts are taken off the counts of all texts.
+    """
+    own = ngram_counts(texts, text_col, lang_col, fold)
+    rest = [
+        F.struct(F.lit(f).alias("fold"), (F.sum("count") - F.sum(F.when(F.col("fold") == f, F.col("count")).otherwise(0))).alias("count"))
+        for f in range(folds)
+    ]
+    others = own.groupBy("lang", "ngram").agg(F.array(*rest).alias("rest")).select("lang", "ngram", F.inline("rest"))
+    return profiles_from_counts(stored(others.where(F.col("count") > 0), "ngram-counts"))
+
+
 def _text_key(col: Column) -> list[Column]:
-    """Two independent 64-bit hashes of a text; together they identify it."""
-    return [F.xxhash64(col).alias("_k1"), F.xxhash64(F.lit("\u0001"), col).alias("_k2")]
+    """Two independent 64-bit hashes of a text; together they identify it.
+
+    Null texts match nothing, and get scattered first keys so that no task gathers them.
+    """
+    spread = F.when(col.isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64(col))
+    return [spread.alias("_k1"), F.when(col.isNotNull(), F.xxhash64(F.lit("\u0001"), col)).alias("_k2")]
 
 
 def score_texts(texts: DataFrame, text_col: str, profile: DataFrame,
-                max_chars: int = SCORE_CHARS) -> DataFrame:
-    """(_k1, _k2, lang) for every distinct non-null text that has a known n-gram."""
+                max_chars: int = SCORE_CHARS, parts: Sequence[str] = ()) -> DataFrame:
+    """(parts..., _k1, _k2, lang) for every distinct non-null text that has a known n-gram.
+
+    An n-gram brings its log probabilities under all languages in one array, so a text
+    gives one row per n-gram, whatever the number of languages.
+    """
+    keys = [*parts, "_k1", "_k2"]
+    labels = [r.lang for r in profile.select("lang").distinct().orderBy("lang").collect()]
+    if not labels:
+        return texts.select(*parts, *_text_key(F.col(text_col)), F.lit(None).cast("string").alias("lang")).limit(0)
     distinct = (
         texts.where(F.col(text_col).isNotNull())
-        .select(*_text_key(F.col(text_col)), F.col(text_col).alias("_text"))
-        .dropDuplicates(["_k1", "_k2"])
-    )
-    grams = distinct.select("_k1", "_k2", F.explode(letter_ngrams(F.col("_text"), max_chars)).alias("ngram"))
-    probs = bounded_broadcast(profile.select("ngram", "lang", "log_prob"))
-    scores = grams.join(probs, "ngram").groupBy("_k1", "_k2", "lang").agg(
-        F.round(F.sum("log_prob"), SCORE_DIGITS).alias("_score")
+        .select(*parts, *_text_key(F.col(text_col)), F.col(text_col).alias("_text"))
+        .dropDuplicates(keys)
     )
-    best = scores.groupBy("_k1", "_k2").agg(F.min(F.struct((-F.col("_score")).alias("s"), "lang")).alias("_best"))
-    return best.select("_k1", "_k2", F.col("_best.lang").alias("lang"))
+    grams = distinct.select(*keys, F.explode(letter_ngrams(F.col("_text"), max_chars)).alias("ngram"))
+    by_label = F.array(*[F.max(F.when(F.col("lang") == label, F.col("log_prob"))) for label in labels])
+    known = profile.groupBy(*parts, "ngram").agg(by_label.alias("_scores"))
+    sums = [F.round(F.sum(F.col("_scores")[i]), SCORE_DIGITS) for i in range(len(labels))]
+    scores = grams.join(bounded_broadcast(known), [*parts, "ngram"]).groupBy(*keys).agg(F.array(*sums).alias("_scores"))
+    # The first of the best scores belongs to the smallest label, as labels are sorted.
+    best = F.array_position("_scores", F.array_max("_scores")).cast("int")
+    return scores.select(*keys, F.array(*[F.lit(label) for label in labels])[best - 1].alias("lang"))
 
 
 def tag_language(df: DataFrame, text_col: str, profile: DataFrame, out_col: str,
-                 max_chars: int = SCORE_CHARS) -> DataFrame:
+                 max_chars: int = SCORE_CHARS, parts: Sequence[str] = ()) -> DataFrame:
     """Add ``out_col``: the detected language of ``text_col`` (null when undetectable).
 
-    Tags are joined back on the text's hash key; a text repeated on a large
-    share of the rows is one skewed join key, which adaptive execution splits.
+    With ``parts``, a row is scored by the profile rows that have its values there.  Tags are
+    joined back on the text's hash key; a text repeated on a large share of the rows is
+    one skewed join key, which adaptive execution splits.
     """
-    tags = score_texts(df, text_col, profile, max_chars).withColumnRenamed("lang", out_col)
+    tags = score_texts(df, text_col, profile, max_chars, parts).withColumnRenamed("lang", out_col)
     keyed = df.select("*", *_text_key(F.col(text_col)))
-    return keyed.join(tags, ["_k1", "_k2"], "left").drop("_k1", "_k2")
+    return keyed.join(tags, [*parts, "_k1", "_k2"], "left").drop("_k1", "_k2")

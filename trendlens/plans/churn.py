@@ -20,10 +20,11 @@ from pyspark.sql.window import Window
 
 from trendlens.ml import evaluation as ev
 from trendlens.ml import models
+from trendlens.ml.cutoff_logistic import fit_before_cutoffs
 from trendlens.operators import encoding, profile, ranking
 from trendlens.operators.trending import table_shape
 from trendlens.operators.upsert import LatestStateTable, latest_per_key
-from trendlens.session import new_folder
+from trendlens.session import new_folder, stored
 from trendlens.sources.tables import CHURN_SCHEMA, Tables
 
 ID_COLUMNS = ("customerID", "UpdatedAt")
@@ -266,6 +267,51 @@ def churn_gradient_boosting_job(spark, base_dir):
     )
 
 
+def labelled_rows(churn: DataFrame, codes: DataFrame) -> DataFrame:
+    """(at, label, features): update month, 1 for 'Yes' and 0 for 'No', and the ten coded predictors, none null."""
+    coded = encoding.apply_codes(churn, codes, [c for c in TEXT_COLUMNS if c != TARGET])
+    rows = coded.where(F.col(TARGET).isin("Yes", "No")).na.drop(how="any", subset=list(FEATURES))
+    return rows.select(
+        F.col("UpdatedAt").alias("at"), (F.col(TARGET) == "Yes").cast("double").alias("label"),
+        F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"),
+    )
+
+
+def backtest_by_month(rows: DataFrame, C: float = 1.0) -> DataFrame:
+    """Fit on all earlier months and score each month of ``rows`` (at, label, features).
+
+    Months before which one of the labels has not occurred are left out.
+    """
+    months = rows.groupBy("at").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("churned")).orderBy("at").collect()
+    cutoffs, train_rows, churned = {}, 0, 0
+    for r in months:
+        if 0 < churned < train_rows:
+            cutoffs[r["at"]] = train_rows
+        train_rows, churned = train_rows + r.n, churned + r.churned
+    fitted = fit_before_cutoffs(rows, list(cutoffs), len(FEATURES), C) if cutoffs else {}
+    table = [(m, cutoffs[m], float(w[0]), w[1:].tolist()) for m, w in fitted.items()]
+    models_by_month = rows.sparkSession.createDataFrame(
+        table, "at long, train_rows long, intercept double, coefficients array<double>")
+    products = F.zip_with("features", "coefficients", lambda x, w: x * w)
+    score = F.col("intercept") + F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+    scored = rows.join(F.broadcast(models_by_month), "at").withColumn("score", score)
+    # Softplus of the score against the label: -ln(p) or -ln(1 - p) without rounding to 0.
+    against = F.when(F.col("label") == 1, -F.col("score")).otherwise(F.col("score"))
+    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+    return scored.groupBy(F.col("at").alias("month"), "train_rows").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.sum("label").cast("bigint").alias("churned"),
+        F.sum(1 / (1 + F.exp(-F.col("score")))).alias("expected_churned"), F.avg(loss).alias("log_loss"),
+        F.avg(((F.col("score") > 0) == (F.col("label") == 1)).cast("double")).alias("accuracy"),
+    )
+
+
+def churn_monthly_backtest_job(spark, base_dir):
+    """How the churn model would have done each month, had it been fitted on the months before."""
+    churn = _churn(spark, base_dir)
+    codes = encoding.fit_codes(churn, list(TEXT_COLUMNS))
+    return backtest_by_month(stored(labelled_rows(churn, codes), "churn-labelled"))
+
+
 def churn_model_score_job(spark, base_dir):
     """Score each customer's latest record with the stored model and code tables."""
     run = train_churn_model(spark, base_dir)

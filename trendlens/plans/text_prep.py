@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from trendlens.functions import emoji as em
 from trendlens.functions import language as lg
+from trendlens.ml import evaluation as ev
 from trendlens.operators import ranking
 from trendlens.operators import trending as tr
-from trendlens.session import new_folder
+from trendlens.session import new_folder, stored
 from trendlens.sources import documents
 from trendlens.sources.tables import Tables
 
@@ -29,9 +30,7 @@ SAMPLE_SEED = 11
 
 def store_profile(spark: SparkSession, language_texts: DataFrame) -> DataFrame:
     """Fit the n-gram profile, write it as a table, and return the stored table."""
-    path = new_folder(spark, "language-profile")
-    lg.fit_profile(language_texts).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(lg.fit_profile(language_texts), "language-profile")
 
 
 def tag_title_and_description(df: DataFrame, profile: DataFrame) -> DataFrame:
@@ -52,6 +51,16 @@ def detect_language_job(spark, base_dir):
     return tag_title_and_description(snaps, profile).select("snapshot_id", "title_lang", "desc_lang")
 
 
+def language_detection_report_job(spark, base_dir, folds: int = 5):
+    """How well the tagger does on labelled sentences that its profile was not learned from."""
+    fold = F.pmod(F.col("text_id"), F.lit(folds)).cast("int")
+    texts = Tables(spark, base_dir).language_texts.where(F.col("text").isNotNull())
+    profiles = stored(lg.fit_held_out_profiles(texts, fold, folds), "held-out-profiles")
+    rows = texts.select("text", fold.alias("fold"), F.lower(F.trim("lang")).alias("label"))
+    tagged = lg.tag_language(rows, "text", profiles, "tag", parts=["fold"])
+    return ev.classification_report(tagged, "label", "tag")
+
+
 def sample_snapshots_job(spark, base_dir, n: int = 10, seed: int = SAMPLE_SEED):
     """Exactly ``n`` second-half snapshots chosen by a seeded hash."""
     base = tr.second_half_snapshots(Tables(spark, base_dir).video_trending)
@@ -85,10 +94,7 @@ def language_by_category_job(spark, base_dir):
 
 @dataclass
 class Prepared:
-    profile: DataFrame
-    tagged: DataFrame     # second-half rows with title_lang and desc_lang
-    target: DataFrame     # tagged in the target language on either side
-    first: DataFrame      # first row of each title
+    first: DataFrame      # first row of each title, stored
     dictionary: DataFrame
 
 
@@ -103,22 +109,27 @@ def keep_first(df: DataFrame, key: str, order_col: str, cols: list[str]) -> Data
     return best.select(key, "_first.*").select(*cols)
 
 
-def prepare(spark: SparkSession, base_dir: str, target: str = TARGET_LANGUAGE) -> Prepared:
+def rows_in_language(spark: SparkSession, base_dir: str, target: str = TARGET_LANGUAGE) -> DataFrame:
+    """Second-half snapshots whose title or description is tagged ``target``."""
     t = Tables(spark, base_dir)
-    profile = store_profile(spark, t.language_texts)
-    base = tr.second_half_snapshots(t.video_trending).select(
-        "snapshot_id", "title", "description", "category_id"
-    )
-    tagged = tag_title_and_description(base, profile)
-    in_target = tagged.where((F.col("title_lang") == target) | (F.col("desc_lang") == target))
-    first = keep_first(in_target, "title", "snapshot_id",
+    base = tr.second_half_snapshots(t.video_trending).select("snapshot_id", "title", "description", "category_id")
+    tagged = tag_title_and_description(base, store_profile(spark, t.language_texts))
+    return tagged.where((F.col("title_lang") == target) | (F.col("desc_lang") == target))
+
+
+def prepare(spark: SparkSession, base_dir: str, target: str = TARGET_LANGUAGE) -> Prepared:
+    """The first row of each title in the target language.
+
+    Emoji are looked for in titles and in descriptions, so these rows are read several times.
+    """
+    first = keep_first(rows_in_language(spark, base_dir, target), "title", "snapshot_id",
                        ["snapshot_id", "title", "description", "category_id"])
-    return Prepared(profile, tagged, in_target, first, t.emoji_dictionary)
+    return Prepared(stored(first, "first-rows"), Tables(spark, base_dir).emoji_dictionary)
 
 
 def filter_language_job(spark, base_dir):
-    p = prepare(spark, base_dir)
-    return p.target.select("snapshot_id", "title", "description", "category_id", "title_lang", "desc_lang")
+    rows = rows_in_language(spark, base_dir)
+    return rows.select("snapshot_id", "title", "description", "category_id", "title_lang", "desc_lang")
 
 
 def dedup_keep_first_job(spark, base_dir):
