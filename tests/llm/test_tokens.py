@@ -111,3 +111,24 @@ def test_groups_pack_apart_with_their_own_sequence_numbers(spark, monkeypatch):
     packed = packing.pack(rows, 64).collect()
     assert len(packed) == 400 and len({r.sequence_id >> 32 for r in packed}) > 1
     check_places(packed, 64)
+
+
+def test_large_ids_stay_exact_beside_missing_ones(spark, tokenizer):
+    ids = [2**60 + 1, 2**60 + 3, None, -(2**62) - 1, None]
+    docs = spark.createDataFrame([(i, f"text {n}") for n, i in enumerate(ids)], "doc_id long, text string").coalesce(1)
+    for pack in (packing.pack_documents, packing.pack_documents_in_order):
+        packed = pack(docs, vocabulary_path(), 64).collect()
+        assert sorted(map(str, (r.doc_id for r in packed))) == sorted(map(str, ids))
+        check_places(packed, 64)
+
+
+def test_ordered_ranges_pack_in_separate_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 60)
+    monkeypatch.setattr(packing, "PIECES_PER_RANGE", 10)
+    rows = spark.range(600).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), F.lit(0).cast("long").alias("start"),
+                                   (F.col("id") % 60 + 1).alias("length"), F.lit(0).cast("long").alias("ids_crc32"),
+                                   (F.col("id") * 7).alias("place"))
+    packed = packing.pack_in_order(rows, 64).withColumn("task", F.spark_partition_id()).collect()
+    check_places(packed, 64)
+    assert len({r.task for r in packed}) > 5
+    assert all(r.sequence_id >> 32 == r.doc_id // 10 for r in packed)

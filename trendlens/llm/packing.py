@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,8 @@ from trendlens.llm.tokens import crc32_of, encoder, vocabulary_path
 from trendlens.operators.ranking import positions
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
+PACKED_SCHEMA = f"{PIECE_SCHEMA}, sequence_id long, offset long"
 # Sequences to compare a piece with grow with the group, so groups stay small.
 PIECES_PER_GROUP = 20_000
 # How much room left in tokens, documents and attention cost counts.
@@ -112,6 +113,13 @@ def best_fit(
     return sequence, offset
 
 
+def placed(rows: pa.Table, group: int, sequence: np.ndarray, offset: np.ndarray) -> pa.Table:
+    """The pieces of one group with their places; sequence numbers lead with the group's."""
+    out = rows.select(PIECE_COLUMNS)
+    out = out.append_column("sequence_id", pa.array((group << 32) + sequence.astype(np.int64)))
+    return out.append_column("offset", pa.array(offset.astype(np.int64)))
+
+
 def pack(
     pieces: DataFrame,
     max_tokens: int = 4096,
@@ -128,17 +136,19 @@ def pack(
     """
     limits = (max_tokens, max_pieces or max_tokens, max_attention or max_tokens * max_tokens)
 
-    def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece", "length", "ids_crc32"], kind="stable")
+    def pack_group(rows: pa.Table) -> pa.Table:
+        order = ("doc_id", "piece", "length", "ids_crc32")
+        rows = rows.sort_by([(name, "ascending") for name in order])
         sequence, offset = best_fit(rows["length"].to_numpy(), limits, weights, score)
-        group = int(rows["pack_group"].iloc[0])
-        return rows.drop(columns="pack_group").assign(sequence_id=(group << 32) + sequence, offset=offset)
+        return placed(rows, rows["pack_group"][0].as_py(), sequence, offset)
 
     groups = max(1, math.ceil(pieces.count() / PIECES_PER_GROUP))
+    # A stated number of partitions keeps small groups from being gathered in one task.
     return (
-        pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+        pieces.withColumn("pack_group", F.pmod(F.xxhash64(*PIECE_COLUMNS), F.lit(groups)))
+        .repartition(groups, "pack_group")
         .groupBy("pack_group")
-        .applyInPandas(pack_group, PIECE_SCHEMA + ", sequence_id long, offset long")
+        .applyInArrow(pack_group, PACKED_SCHEMA)
     )
 
 
@@ -150,20 +160,21 @@ def pack_in_order(pieces: DataFrame, max_tokens: int = 4096) -> DataFrame:
     """
     limits = (max_tokens, max_tokens, max_tokens * max_tokens)
 
-    def pack_range(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("position")
+    def pack_range(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("position")
         sequence, offset = best_fit(rows["length"].to_numpy(), limits, WEIGHTS, "norm")
-        mean = np.bincount(sequence, rows["position"] - rows["position"].iloc[0]) / np.bincount(sequence)
+        position = rows["position"].to_numpy()
+        mean = np.bincount(sequence, position - position[0]) / np.bincount(sequence)
         rank = np.argsort(np.argsort(mean, kind="stable"))
-        number = int(rows["pack_range"].iloc[0])
-        rows = rows.drop(columns=["place", "position", "pack_range"])
-        return rows.assign(sequence_id=(number << 32) + rank[sequence], offset=offset)
+        return placed(rows, rows["pack_range"][0].as_py(), rank[sequence], offset)
 
+    tasks = max(1, math.ceil(pieces.count() / PIECES_PER_GROUP))
     return (
-        positions(pieces, ["place", "piece"], "place")
+        positions(pieces, ["place", "piece"], "place", rows_per_bucket=PIECES_PER_GROUP)
         .withColumn("pack_range", F.floor(F.col("position") / PIECES_PER_RANGE))
+        .repartition(tasks, "pack_range")
         .groupBy("pack_range")
-        .applyInPandas(pack_range, PIECE_SCHEMA + ", sequence_id long, offset long")
+        .applyInArrow(pack_range, PACKED_SCHEMA)
     )
 
 
