@@ -388,3 +388,21 @@ def category_model_score_job(spark, base_dir):
     path = new_folder(spark, "category-scores")
     score(model, rows).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def prediction_shares(scored: DataFrame, train: DataFrame) -> DataFrame:
+    """Each month's predicted categories of ``scored`` (trending_time, predicted_category_id) beside their train shares.
+
+    One row per month and category of ``train``, also where nothing was predicted.
+    """
+    sizes = {r.category_id: r["count"] for r in train.groupBy("category_id").count().orderBy("category_id").collect()}
+    total = sum(sizes.values())
+    predicted = F.col("predicted_category_id")
+    months = scored.groupBy(F.trunc("trending_time", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("scored"), *[F.count(F.when(predicted == c, F.lit(1))).alias(f"_{c}") for c in sizes]
+    )
+    rows = [F.struct(F.lit(c).cast("bigint").alias("category_id"), F.col(f"_{c}").alias("predicted"),
+                     F.lit(n / total).alias("train_share")) for c, n in sizes.items()]
+    return months.select("month", "scored", F.inline(F.array(*rows))).select(
+        "month", "category_id", "scored", "predicted", (F.col("predicted") / F.col("scored")).alias("predicted_share"), "train_share"
+    )
