@@ -50,6 +50,21 @@ def test_links_match_all_pairs(spark, monkeypatch, block):
     assert embedding_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_default_buckets_find_pairs_at_the_threshold(spark):
+    # Made-up vectors: 1500 pairs just above the least cosine, among strangers.
+    rng = np.random.default_rng(12)
+    a, b = rng.normal(size=(2, 1500, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b *= np.sqrt(1 - 0.9801**2) / np.linalg.norm(b, axis=1, keepdims=True)
+    both = np.concatenate([a, 0.9801 * a + b]).astype("f4")
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(both)], "vec_id long, embedding array<float>, label int")
+    for hashes in (None, 6):
+        found = embedding_dedup.near_duplicate_vectors(table, hashes=hashes).where("not kept").collect()
+        assert all(r.vec_id == r.component_id + 1500 and r.n_links == 1 for r in found)
+        assert len(found) >= 0.99 * 1500
+
+
 def test_likeness_estimates_generalised_jaccard(spark, odd_docs):
     base = [f"w{i % 40}" for i in range(60)] + ["again", "and"] * 20
     texts = {0: base, 1: base[:50] + [f"n{i}" for i in range(50)], 2: base[:90] + ["end"] * 10, 3: [f"z{i}" for i in range(90)]}

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.common import cut_lineage
 from trendlens.llm.components import connected_components
+from trendlens.session import stored
 
-TABLES = 10
 BLOCK_ROWS = 1500
 PAIRS_AT_ONCE = 50_000
 
@@ -35,7 +35,27 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
     return rows
 
 
-def bucket_codes(vectors: np.ndarray, hashes: int, tables: int = TABLES) -> np.ndarray:
+def table_count(hashes: int) -> int:
+    """Tables that make up for the narrower buckets of more axes.
+
+    Pairs of 64 dimensions at a cosine of 0.98 then meet in 998 cases of 1000 or more, with up to 6 axes.
+    """
+    return min(16, 2 * hashes + 4)
+
+
+def axis_count(rows: int, width: int) -> int:
+    """Axes per bucket that leave about one vector in a hundred with a stranger in its bucket."""
+    return max(1, math.ceil(math.log(100 * max(rows, 1)) / math.log(2 * max(width, 2))))
+
+
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """Rows of length 1 in double precision; scaling first keeps squares within range."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+
+
+def bucket_codes(vectors: np.ndarray, hashes: int, tables: int) -> np.ndarray:
     """Two bucket codes of every vector in each table, shape (rows, tables, 2).
 
     A code joins ``hashes`` nearest axes.  The second code takes the runner-up
@@ -70,29 +90,30 @@ def bucket_codes(vectors: np.ndarray, hashes: int, tables: int = TABLES) -> np.n
 
 
 def with_buckets(classes: DataFrame, hashes: int) -> DataFrame:
-    """Add ``buckets``, the keys of all buckets of each row's ``vector``.
+    """Add ``buckets``, the keys of all buckets of each row's ``embedding``.
 
     Vectors of different lengths or labels get different keys.
     """
+    tables = table_count(hashes)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            lists = rows.column("vector")
+            lists = rows.column("embedding")
             values, at = lists.values.to_numpy(), lists.offsets.to_numpy()
             widths = np.diff(at)
-            keys = np.zeros((rows.num_rows, TABLES, 2), np.uint64)
+            keys = np.zeros((rows.num_rows, tables, 2), np.uint64)
             for width in np.unique(widths):
                 own = np.flatnonzero(widths == width)
-                vectors = values[at[own][:, None] + np.arange(width)]
-                keys[own] = bucket_codes(vectors, hashes).astype(np.uint64)
+                vectors = unit_vectors(values[at[own][:, None] + np.arange(width)])
+                keys[own] = bucket_codes(vectors, hashes, tables).astype(np.uint64)
             label = rows.column("label").cast(pa.int64()).to_numpy().astype(np.uint64)
             for part in (label, widths.astype(np.uint64)):
                 keys = (keys ^ part[:, None, None]) * np.uint64(0x9E3779B97F4A7C15)
                 keys ^= keys >> np.uint64(29)
             # The low bits name the table, so equal keys belong to the same one.
-            keys = (keys >> np.uint64(5) << np.uint64(4)) | np.arange(TABLES, dtype=np.uint64)[None, :, None]
+            keys = (keys >> np.uint64(5) << np.uint64(4)) | np.arange(tables, dtype=np.uint64)[None, :, None]
             flat = pa.array(keys.view(np.int64).ravel())
-            ends = pa.array(np.arange(rows.num_rows + 1, dtype=np.int32) * 2 * TABLES)
+            ends = pa.array(np.arange(rows.num_rows + 1, dtype=np.int32) * 2 * tables)
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.ListArray.from_arrays(ends, flat)], names=[*rows.schema.names, "buckets"]
             )
@@ -147,14 +168,14 @@ def compare_buckets(least: float):
         block = block.combine_chunks()
         n = block.num_rows
         column = {name: block.column(name).chunk(0) for name in block.column_names}
-        widths = np.diff(column["vector"].offsets.to_numpy())
+        widths = np.diff(column["embedding"].offsets.to_numpy())
         if widths.min() != widths.max():
             widest = widths == widths.max()
             parts = [compare(block.filter(pa.array(rows))) for rows in (widest, ~widest) if rows.sum() > 1]
             parts = [p for p in parts if p is not None]
             return pa.Table.from_batches(parts).combine_chunks().to_batches()[0] if parts else None
-        vectors = column["vector"].flatten().to_numpy().reshape(n, -1)
-        buckets = column["buckets"].flatten().to_numpy().reshape(n, TABLES, 2)
+        vectors = unit_vectors(column["embedding"].flatten().to_numpy().reshape(n, -1))
+        buckets = column["buckets"].flatten().to_numpy().reshape(n, -1, 2)
         ids, copies = column["id"].to_numpy(), column["copies"].to_numpy()
         a, b = linked_pairs(vectors, column["label"].to_numpy(), column["side"].to_numpy(), least)
         if not len(a):
@@ -197,22 +218,18 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, hashes: int
     or non-finite component, link with nothing.
 
     ``hashes`` axes make a bucket; by default their number grows with the logarithm
-    of the number of rows, so buckets keep their size.
+    of the number of rows, so few vectors share a bucket with a stranger, and only
+    vectors that share one are sent to be compared.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.col("label").cast("long").alias("label"))
+    rows = vectors.select("vec_id", "embedding", F.col("label").cast("long").alias("label"))
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     some = F.exists("embedding", lambda x: x != 0)
     usable = F.coalesce(~bad & some & F.col("label").isNotNull(), F.lit(False))
     good = rows.where(usable)
     classes = good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    largest = F.array_max(F.transform("embedding", F.abs))
-    scaled = F.transform("embedding", lambda x: x / largest)
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, x: s + x * x))
-    classes = classes.withColumn("scaled", scaled).withColumn("vector", F.transform("scaled", lambda x: x / norm)).drop("scaled")
     if hashes is None:
-        n, width = good.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        hashes = max(1, round(math.log(max(n, 2)) / math.log(2 * max(width or 1, 2))))
-    classes = cut_lineage(with_buckets(classes.select("id", "label", "copies", "vector", "embedding"), hashes))
+        hashes = axis_count(*good.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(0))).first())
+    classes = stored(with_buckets(classes.select("id", "label", "copies", "embedding"), hashes), "vector-buckets")
 
     entered = classes.select("id", F.explode(F.array_distinct("buckets")).alias("bucket"))
     full = entered.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -221,7 +238,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, hashes: int
     entered = entered.join(full, "bucket").select("id", "bucket", side.alias("side"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     entered = entered.select("id", "bucket", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
     met = (
-        entered.join(classes.drop("embedding"), "id")
+        entered.join(classes, "id")
         .repartition("bucket", "low", "high")
         .sortWithinPartitions("bucket", "low", "high", "id")
         .mapInArrow(compare_buckets(least), "id long, links long, reaches long")
