@@ -40,7 +40,7 @@ def table_count(hashes: int) -> int:
 
     Pairs of 64 dimensions at a cosine of 0.98 then meet in 998 cases of 1000 or more, with up to 6 axes.
     """
-    return min(16, 2 * hashes + 4)
+    return min(16, 2 * hashes + 2)
 
 
 def axis_count(rows: int, width: int) -> int:

@@ -22,13 +22,16 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from trendlens.llm.common import map_slices, read_documents, utf8_buffer
-from trendlens.session import new_folder
+from trendlens.operators.joins import bounded_broadcast
+from trendlens.session import stored
 
 LENGTH = 200
 ANCHOR = 64
 SPAN = LENGTH - ANCHOR + 1
 # Suffixes sorted at once, and the most that one anchor may gather in a task.
 SUFFIXES_AT_ONCE = 20_000
+# A table of shared anchors is sent to every executor up to this many rows, about 20 MB.
+MOST_SENT = 200_000
 GROUP_LIMIT = 60_000
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -225,28 +228,23 @@ def induce(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordB
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
     """Ranges (key, first, last) of starts of strings that occur more than once in ``texts`` (key, text)."""
-    by_anchor = W.partitionBy("anchor")
-    alike = W.partitionBy("anchor", "around")
-    found = (
-        text_segments(texts)
-        .withColumn("total", F.count("*").over(by_anchor))
-        .where("total > 1")
-        .withColumn("same", F.count("*").over(alike))
-        .withColumn("turn", F.row_number().over(alike.orderBy("key", "first")))
-    )
-    sorted_out = (F.col("turn") == 1) & (F.col("total") > F.col("same"))
-    found = found.select(
-        "key", "first", "last", (F.col("same") > 1).alias("again"),
-        F.when(sorted_out, F.col("place")).alias("place"), F.when(sorted_out, F.col("anchor")).alias("anchor"),
-    ).where("again or place is not null")
-    path = new_folder(texts.sparkSession, "repeated-segments")
-    found.write.parquet(path)
-    found = texts.sparkSession.read.schema(found.schema).parquet(path)
+    found = text_segments(texts)
+    # Most anchors occur once.  The others' segments are counted by anchor and surroundings, with equal
+    # ones combined inside each task, so no task gathers all segments of a common anchor.
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
+    anchors = stored(anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "shared-anchors")
+    shared = stored(found.join(bounded_broadcast(anchors, MOST_SENT), "anchor"), "shared-segments")
+    # Any one segment stands for those that equal it.
+    place = ("key", "first", "last", "place")
+    alike = shared.groupBy("anchor", "around", "mixed").agg(F.count("*").alias("same"), *[F.first(c).alias(c) for c in place])
+    alike = stored(alike, "segment-kinds")
+    repeated = bounded_broadcast(alike.where("same > 1").select("anchor", "around"), MOST_SENT)
+    again = shared.join(repeated, ["anchor", "around"], "left_semi")
+    sorted_out = alike.where("mixed").select("anchor", *place)
 
     body = F.col("text").cast("binary")
     suffixes = (
-        found.where("place is not null")
-        .join(texts, "key")
+        sorted_out.join(texts, "key")
         .select(
             "key", "first", "last", "place", "anchor",
             F.substring(body, F.col("place") + 1, F.col("last") + LENGTH - F.col("place")).alias("right"),
@@ -258,13 +256,11 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     )
     limit = GROUP_LIMIT
     induced = suffixes.mapInArrow(lambda batches: induce(batches, limit), "key long, first int, last int, string binary")
-    path = new_folder(texts.sparkSession, "repeated-strings")
-    induced.write.parquet(path)
-    induced = texts.sparkSession.read.schema(induced.schema).parquet(path)
+    induced = stored(induced, "repeated-strings")
     single = induced.where("string is not null").withColumn("n", F.count("*").over(W.partitionBy("string")))
     columns = ["key", "first", "last"]
     return (
-        found.where("again").select(*columns)
+        again.select(*columns)
         .union(induced.where("string is null").select(*columns))
         .union(single.where("n > 1").select(*columns))
     )
