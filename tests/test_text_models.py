@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trendlens.ml import evaluation as ev
 from trendlens.ml import text_features as tf
 from trendlens.operators import ranking
+from trendlens.plans import category_models as cm
 
 TEXTS = [
     (1, "Bola bola GOL malam ini :fire:"),
@@ -97,7 +98,6 @@ def test_stratified_split_exact_sizes(spark):
 
 
 def test_model_comparison_beats_majority_share(spark, sf01):
-    from trendlens.plans import category_models as cm
 
     report = cm.category_model_comparison_job(spark, sf01).collect()
     split = cm.split_stratified_job(spark, sf01)
@@ -114,3 +114,40 @@ def test_model_comparison_beats_majority_share(spark, sf01):
         assert acc.f1 >= floor
         per_class = [r for r in rows if r["class"] not in ("accuracy", "macro avg", "weighted avg")]
         assert sum(r.support for r in per_class) == n_dev
+
+
+def test_prediction_shares_small_case(spark):
+    import datetime as dt
+
+    days = [dt.datetime(2022, 1, 3), dt.datetime(2022, 1, 31, 23), dt.datetime(2022, 2, 1)]
+    scored = spark.createDataFrame([(days[0], 1), (days[1], 2), (days[1], 2), (days[2], 1)],
+                                   "trending_time timestamp_ntz, predicted_category_id long")
+    train = spark.createDataFrame([(1,), (1,), (1,), (2,), (5,)], "category_id long")
+    rows = {(str(r.month), r.category_id): tuple(r)[2:] for r in cm.prediction_shares(scored, train).collect()}
+    assert rows == {
+        ("2022-01-01", 1): (3, 1, 1 / 3, 0.6), ("2022-01-01", 2): (3, 2, 2 / 3, 0.2), ("2022-01-01", 5): (3, 0, 0.0, 0.2),
+        ("2022-02-01", 1): (1, 1, 1.0, 0.6), ("2022-02-01", 2): (1, 0, 0.0, 0.2), ("2022-02-01", 5): (1, 0, 0.0, 0.2)}
+
+
+def test_saved_model_reports_and_predicts_as_before(spark, sf001):
+    report = {(r.model, r["class"]): tuple(r)[2:] for r in cm.category_model_train_save_job(spark, sf001).collect()}
+    reloaded = {c: v for (m, c), v in report.items() if m == "reloaded"}
+    assert reloaded and reloaded == {c: v for (m, c), v in report.items() if m == "dev"}
+    same = cm.model_save_load_job(spark, sf001).collect()
+    assert same and all(r.before == r.after for r in same)
+    listed = {r.parameter: (r.asked, r.loaded) for r in cm.category_model_parameters_job(spark, sf001).collect()}
+    assert listed.pop("max_depth") == (50, 30)
+    assert len(listed) == 6 and all(asked == loaded for asked, loaded in listed.values())
+
+
+def test_scores_and_dense_table_cover_the_prepared_rows(spark, sf001):
+    texts = {r.snapshot_id for r in cm.prepared_texts(spark, sf001).where("all_text is not null").collect()}
+    scores = cm.category_model_score_job(spark, sf001).collect()
+    assert {r.snapshot_id for r in scores} == texts and len(scores) == len(texts)
+    assert all(r.predicted_category_id is not None for r in scores)
+    weights = {(r.snapshot_id, r.term): r.weight for r in cm.tfidf_transform_job(spark, sf001).collect()}
+    table = cm.tfidf_table_job(spark, sf001)
+    terms = table.columns[2:]
+    assert set(terms) == {t for _, t in weights}
+    for r in table.collect():
+        assert [r[t] for t in terms] == [weights.get((r.snapshot_id, t), 0.0) for t in terms]
