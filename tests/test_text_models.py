@@ -98,7 +98,6 @@ def test_stratified_split_exact_sizes(spark):
 
 
 def test_model_comparison_beats_majority_share(spark, sf01):
-
     report = cm.category_model_comparison_job(spark, sf01).collect()
     split = cm.split_stratified_job(spark, sf01)
     train_counts = {r.category_id: r["count"] for r in split.where(F.col("split") == "train")
