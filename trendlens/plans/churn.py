@@ -22,6 +22,7 @@ from trendlens.ml import evaluation as ev
 from trendlens.ml import models
 from trendlens.ml.cutoff_logistic import fit_before_cutoffs
 from trendlens.operators import encoding, profile, ranking
+from trendlens.operators.survival import survival_curve
 from trendlens.operators.trending import table_shape
 from trendlens.operators.upsert import LatestStateTable, latest_per_key
 from trendlens.session import new_folder, stored
@@ -167,18 +168,21 @@ def churn_assemble_features_job(spark, base_dir):
 
 @dataclass
 class ChurnModel:
-    """A fitted model and the codes it was fitted on, kept in one folder."""
+    """A fitted model with the codes and feature means of its training rows, kept in one folder."""
 
     model: PipelineModel
     codes: DataFrame
+    means: DataFrame      # one row, one column per feature
 
     def save(self, folder: str) -> None:
         self.codes.write.parquet(f"{folder}/codes")
+        self.means.write.parquet(f"{folder}/means")
         self.model.write().save(f"{folder}/model")
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> ChurnModel:
-        return ChurnModel(PipelineModel.load(f"{folder}/model"), spark.read.parquet(f"{folder}/codes"))
+        codes, means = (spark.read.parquet(f"{folder}/{part}") for part in ("codes", "means"))
+        return ChurnModel(PipelineModel.load(f"{folder}/model"), codes, means)
 
 
 def fit_churn_logistic(train: DataFrame, C: float = 1.0) -> PipelineModel:
@@ -213,7 +217,8 @@ def train_churn_model(spark: SparkSession, base_dir: str) -> ChurnRun:
     enc = encode_churn(spark, _churn(spark, base_dir))
     split = split_churn(spark, enc.encoded).rows
     train = complete_rows(split.where(F.col("split") == "train"))
-    model, folder = ChurnModel(fit_churn_logistic(train), enc.codes), new_folder(spark, "churn-model")
+    means = train.agg(*[F.avg(c).alias(c) for c in FEATURES])
+    model, folder = ChurnModel(fit_churn_logistic(train), enc.codes, means), new_folder(spark, "churn-model")
     model.save(folder)
     return ChurnRun(split, model, folder)
 
@@ -277,10 +282,11 @@ def labelled_rows(churn: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def backtest_by_month(rows: DataFrame, C: float = 1.0) -> DataFrame:
-    """Fit on all earlier months and score each month of ``rows`` (at, label, features).
+def score_by_month(rows: DataFrame, C: float = 1.0) -> DataFrame:
+    """``rows`` (at, label, features) with the ``score`` of a model fitted on all earlier months.
 
-    Months before which one of the labels has not occurred are left out.
+    The score is the log-odds of leaving, and ``train_rows`` says how many rows the model was
+    fitted on.  Months before which one of the labels has not occurred are left out.
     """
     months = rows.groupBy("at").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("churned")).orderBy("at").collect()
     cutoffs, train_rows, churned = {}, 0, 0
@@ -294,7 +300,12 @@ def backtest_by_month(rows: DataFrame, C: float = 1.0) -> DataFrame:
         table, "at long, train_rows long, intercept double, coefficients array<double>")
     products = F.zip_with("features", "coefficients", lambda x, w: x * w)
     score = F.col("intercept") + F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
-    scored = rows.join(F.broadcast(models_by_month), "at").withColumn("score", score)
+    return rows.join(F.broadcast(models_by_month), "at").withColumn("score", score)
+
+
+def backtest_by_month(rows: DataFrame, C: float = 1.0) -> DataFrame:
+    """How well each month of ``rows`` (at, label, features) is foretold by all earlier months."""
+    scored = score_by_month(rows, C)
     # Softplus of the score against the label: -ln(p) or -ln(1 - p) without rounding to 0.
     against = F.when(F.col("label") == 1, -F.col("score")).otherwise(F.col("score"))
     loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
@@ -305,34 +316,81 @@ def backtest_by_month(rows: DataFrame, C: float = 1.0) -> DataFrame:
     )
 
 
+def stored_labelled_rows(churn: DataFrame) -> DataFrame:
+    """The labelled rows of ``churn`` under its own codes, stored for the many passes of a fit."""
+    return stored(labelled_rows(churn, encoding.fit_codes(churn, list(TEXT_COLUMNS))), "churn-labelled")
+
+
 def churn_monthly_backtest_job(spark, base_dir):
     """How the churn model would have done each month, had it been fitted on the months before."""
-    churn = _churn(spark, base_dir)
-    codes = encoding.fit_codes(churn, list(TEXT_COLUMNS))
-    return backtest_by_month(stored(labelled_rows(churn, codes), "churn-labelled"))
+    return backtest_by_month(stored_labelled_rows(_churn(spark, base_dir)))
+
+
+def churn_threshold_curve_job(spark, base_dir):
+    """How many customers each probability threshold flags, and how many who leave it catches.
+
+    Every month is scored by a model of the months before, as it would be in use.
+    """
+    scored = score_by_month(stored_labelled_rows(_churn(spark, base_dir)))
+    return ev.threshold_curve(scored, "label", 1 / (1 + F.exp(-F.col("score"))))
+
+
+def churn_survival_curve_job(spark, base_dir):
+    """The share of customers that stays beyond each month of tenure, per internet service.
+
+    A customer counts once, by the latest record with a known label and tenure.
+    """
+    known = _churn(spark, base_dir).where(F.col(TARGET).isin("Yes", "No") & (F.col("tenure") >= 0))
+    # Records of one month compare by the columns in this order.
+    known = known.select("customerID", "UpdatedAt", "tenure", TARGET, "InternetService")
+    latest = latest_per_key(known, "customerID", "UpdatedAt")
+    return survival_curve(latest, "InternetService", "tenure", F.col(TARGET) == "Yes")
+
+
+def score_customers(model: ChurnModel, latest: DataFrame) -> DataFrame:
+    """``latest`` records with all features present: customerID, the encoded features and ``p_churn``."""
+    coded = encoding.apply_codes(latest, model.codes, [c for c in TEXT_COLUMNS if c != TARGET])
+    ready = _prepare(coded.withColumn(TARGET, F.lit(0)).na.drop(how="any", subset=list(FEATURES)))
+    p_churn = vector_to_array("probability")[1].alias("p_churn")
+    return model.model.transform(ready).select("customerID", *FEATURES, p_churn)
 
 
 def churn_model_score_job(spark, base_dir):
     """Score each customer's latest record with the stored model and code tables."""
-    run = train_churn_model(spark, base_dir)
-    model = ChurnModel.load(spark, run.folder)
+    model = ChurnModel.load(spark, train_churn_model(spark, base_dir).folder)
     latest = latest_per_key(_churn(spark, base_dir), "customerID", "UpdatedAt")
-    coded = encoding.apply_codes(latest, model.codes, [c for c in TEXT_COLUMNS if c != TARGET])
-    usable = F.lit(True)
-    for c in FEATURES:
-        usable = usable & F.col(c).isNotNull()
-    ready = _prepare(coded.withColumn(TARGET, F.lit(0)).where(usable))
-    scored = model.model.transform(ready).select(
-        "customerID", vector_to_array("probability")[1].alias("p_churn")
-    )
-    out = latest.select("customerID").join(scored, "customerID", "left")
+    out = latest.select("customerID").join(score_customers(model, latest).drop(*FEATURES), "customerID", "left")
     out = out.withColumn(
         "predicted", F.when(F.col("p_churn").isNull(), F.lit(None).cast("string"))
         .when(F.col("p_churn") > 0.5, "Yes").otherwise("No")
     )
-    path = new_folder(spark, "churn-scores")
-    out.write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(out, "churn-scores")
+
+
+def risk_reasons(model: ChurnModel, scored: DataFrame) -> DataFrame:
+    """How far each feature moves each customer's log-odds of leaving from those of the average customer.
+
+    ``base`` is the average customer's log-odds; with the ten effects it adds up to the
+    customer's own.  Rank 1 raises the risk most.  A customer's ten rows come from the one
+    scored row, without a shuffle.
+    """
+    fitted, means = model.model.stages[-1], model.means.first()
+    weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
+    base = float(fitted.intercept) + sum(weights[c] * means[c] for c in FEATURES)
+    # Sorted by falling effect, then by name.
+    effects = F.sort_array(F.array(*[
+        F.struct((-F.lit(weights[c]) * (F.col(c) - F.lit(means[c]))).alias("lowers"), F.lit(c).alias("feature"))
+        for c in FEATURES]))
+    rows = scored.select("customerID", F.posexplode(effects).alias("at", "x"))
+    return rows.select("customerID", "x.feature", (-F.col("x.lowers")).alias("effect"), F.lit(base).alias("base"),
+                       (F.col("at") + 1).cast("long").alias("reason_rank"))
+
+
+def churn_risk_reasons_job(spark, base_dir):
+    """Which attributes raise or lower each scored customer's risk, by the stored model; written as a table."""
+    model = ChurnModel.load(spark, train_churn_model(spark, base_dir).folder)
+    latest = latest_per_key(_churn(spark, base_dir), "customerID", "UpdatedAt")
+    return stored(risk_reasons(model, score_customers(model, latest)), "churn-risk-reasons")
 
 
 # Ingest and latest state ------------------------------------------------------
