@@ -37,6 +37,18 @@ def test_trees_grown_in_parts_equal_trees_grown_whole(rows):
     assert np.mean([whole[i] == right[i] for i in right]) > 0.9
 
 
+def test_search_equals_a_fit_for_each_size_and_fold(rows):
+    sizes = [(3, 2), (3, 30), (9, 2), (9, 30)]
+    found = forest.fold_accuracies(rows, 4, sizes, 3)
+    edges = forest.feature_edges(rows)
+    for i, (num_trees, depth) in enumerate(sizes):
+        binned = forest.Forest(4).rows(rows.where("fold != 1"), edges)
+        trees = forest.grow_trees(binned, 6, 4, num_trees, depth, 11)
+        model = forest.ForestModel(trees, edges, 4)._set(numTrees=num_trees, maxDepth=depth, seed=11)
+        share = model.transform(rows.where("fold = 1")).agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0]
+        assert found[i, 1] == pytest.approx(share)
+
+
 def test_best_cut_matches_brute_force():
     random = np.random.default_rng(3)
     node, bins, label = random.integers(0, 5, 200), random.integers(0, 4, 200), random.integers(0, 3, 200)
