@@ -95,6 +95,17 @@ def test_quality_counts_equal_the_report_in_any_order(spark, order):
                       "repeat": 4, "restated": 1, "late": 1, "publish_after_trending": 1, "unknown_category": 1}
 
 
+def test_quality_counts_keep_no_state_per_snapshot(spark, tmp_path):
+    """A Python call and a state for every snapshot would take hours on large tables."""
+    from trendlens.streaming.quality import run_quality_counts
+
+    f = jobs.StreamFolders(str(tmp_path / "checkpoint"), str(tmp_path / "table"))
+    folder = new_folder(spark, "t-stateless-landing")
+    spark.createDataFrame(FILES[0], VIDEO_TRENDING_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-0")
+    run_quality_counts(spark, f"{folder}/*", f, spark.createDataFrame([("10",)], "id string"))
+    assert (tmp_path / "checkpoint" / "offsets").exists() and not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_daily_counts_allowance_and_restart(spark, landing):
     out = run_with_restart(spark, landing, lambda p, f: jobs.run_daily_counts(spark, p, f), "daily")
     rows, videos = defaultdict(int), defaultdict(set)

@@ -1,50 +1,22 @@
 """Data-quality counts kept up to date while snapshots arrive.
 
 Most checks look at one row.  Two compare rows that may arrive any time apart: exact
-repeats, and snapshots whose rows differ.  For them, Spark's state store keeps the
-digests of the versions seen of each snapshot.  Every micro-batch adds one row of
-increments to a table, so the counts are its sums, and a replayed batch adds nothing.
+repeats, and snapshots whose rows differ.  Every micro-batch therefore adds the counts of
+each version of a snapshot to a table; a replayed batch adds nothing.  The totals come
+from one pass over that table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trendlens.operators import quality
 from trendlens.streaming.jobs import CONTENT_COLUMNS, StreamFolders, run_stream, snapshot_stream
 from trendlens.streaming.tables import BatchAppendTable, null_safe_key
 
-COMPARED = ["repeat", "restated"]
-
-
-def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Equal versions of a snapshot as one row with summed counts, so a repeat sent very often costs little."""
-    keys = ["snapshot", "version"]
-    for rows in batches:
-        if rows.num_rows:
-            sums = [(name, "sum") for name in rows.schema.names if name not in keys]
-            made = pa.Table.from_batches([rows]).group_by(keys).aggregate(sums)
-            made = made.rename_columns([name.removesuffix("_sum") for name in made.column_names])
-            yield from made.select(rows.schema.names).to_batches()
-
-
-def compare_versions(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Sums of one snapshot's new rows, and how many of them repeat or restate an earlier one."""
-    known = set(state.get[0].split()) if state.exists else set()
-    rows = pd.concat(parts)
-    seen = known | set(rows["version"])
-    state.update((" ".join(sorted(seen)),))
-    sums = rows.drop(columns=["snapshot", "version"]).sum().to_frame().T
-    sums["repeat"] = sums["rows"] - (len(seen) - len(known))
-    sums["restated"] = int(len(known) < 2 <= len(seen))
-    yield sums
+VERSION = ["snapshot", "version"]
 
 
 def run_quality_counts(spark: SparkSession, landing_dir: str, folders: StreamFolders,
@@ -53,20 +25,19 @@ def run_quality_counts(spark: SparkSession, landing_dir: str, folders: StreamFol
     stream = snapshot_stream(spark, landing_dir, files_per_trigger)
     joined, checks = quality.row_checks(stream, known_category_ids)
     flagged = joined.select(
-        null_safe_key(["video_id", "trending_time"]).alias("snapshot"), null_safe_key(CONTENT_COLUMNS).alias("version"),
+        F.unhex(null_safe_key(["video_id", "trending_time"])).alias("snapshot"), F.unhex(null_safe_key(CONTENT_COLUMNS)).alias("version"),
         *[F.coalesce(condition, F.lit(False)).cast("bigint").alias(name) for name, condition in checks.items()],
     )
-    names = [*checks, *COMPARED]
-    schema = T.StructType([T.StructField(name, T.LongType()) for name in names])
-    increments = (
-        flagged.mapInArrow(combined, flagged.schema)
-        .groupBy("snapshot")
-        .applyInPandasWithState(compare_versions, schema, "versions string", "update", GroupStateTimeout.NoTimeout)
-    )
+    sums = [F.sum(name).alias(name) for name in checks]
+    schema = T.StructType([T.StructField(name, T.BinaryType()) for name in VERSION] + [T.StructField(name, T.LongType()) for name in checks])
     table = BatchAppendTable(spark, folders.table, schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch.agg(*[F.sum(name).alias(name) for name in names]), batch_id)
-
-    run_stream(increments, folders.checkpoint, handle, output_mode="update")
-    return quality.as_check_rows(table.read().agg(*[F.sum(name).alias(name) for name in names]))
+        table.append(batch.groupBy(*VERSION).agg(*sums), batch_id)
+
+    run_stream(flagged, folders.checkpoint, handle)
+    versions = table.read().groupBy(*VERSION).agg(*sums)
+    snapshots = versions.groupBy("snapshot").agg(*sums, F.count(F.lit(1)).alias("versions"))
+    repeat = F.sum(F.col("rows") - F.col("versions")).alias("repeat")
+    restated = F.count(F.when(F.col("versions") > 1, F.lit(1))).alias("restated")
+    return quality.as_check_rows(snapshots.agg(*sums, repeat, restated))
