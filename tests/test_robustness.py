@@ -47,6 +47,14 @@ def test_export_records_of_any_length_and_column_order():
     assert out["n_fields"].tolist() == [len(EXPORT_FIELDS), 1]
 
 
+def test_records_of_large_exports_leave_the_task_bit_by_bit(monkeypatch):
+    monkeypatch.setattr("trendlens.sources.csv_files.RECORDS_AT_ONCE", 4)
+    content = ",".join(EXPORT_FIELDS) + "\n" + "\n".join(",".join([str(i)] * len(EXPORT_FIELDS)) for i in range(5))
+    parts = list(split_records(iter([pd.DataFrame({"export_id": [1, 2], "content": [content, content]})])))
+    assert [len(p) for p in parts] == [4, 4, 2]
+    assert [n for p in parts for n in p["record_no"]] == [1, 2, 3, 4, 5] * 2
+
+
 def test_document_frequency_bounds_are_exact(spark):
     rows = spark.range(90).select(F.when(F.col("id") < 63, F.array(F.lit("often"), F.lit("all"))).otherwise(F.array(F.lit("all"))).alias("tokens"))
     vocabulary, n = learn_vocabulary(rows, 0.15, 0.7)

@@ -29,6 +29,8 @@ from trendlens.session import path_exists
 
 # Field texts read as missing values.
 NULL_TOKENS = ("", "NA", "N/A", "null", "NaN", "n/a")
+# Records of a raw export that a task holds at a time.
+RECORDS_AT_ONCE = 10_000
 # A headed CSV without the exports' lower-case variant: there "n/a" is a value.
 TABLE_NULL_TOKENS = ("", "NA", "N/A", "null", "NaN")
 
@@ -116,8 +118,8 @@ def split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     have any length, so an unclosed quote spoils its own record and not the job.
     """
     csv.field_size_limit(sys.maxsize)
+    out = {"export_id": [], "record_no": [], "n_fields": [], "fields": []}
     for batch in batches:
-        out = {"export_id": [], "record_no": [], "n_fields": [], "fields": []}
         for export_id, content in zip(batch["export_id"], batch["content"]):
             if content is None:
                 continue
@@ -136,7 +138,10 @@ def split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["record_no"].append(record_no)
                 out["n_fields"].append(len(fields))
                 out["fields"].append(fields)
-        yield pd.DataFrame(out)
+                if len(out["fields"]) == RECORDS_AT_ONCE:
+                    yield pd.DataFrame(out)
+                    out = {name: [] for name in out}
+    yield pd.DataFrame(out)
 
 
 def parse_timestamp_utc(text: Column) -> Column:
@@ -158,7 +163,8 @@ def parse_timestamp_utc(text: Column) -> Column:
 
 def parse_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed records and quarantined records (export_id, record_no, reason, raw fields)."""
-    split = exports.select("export_id", "content").mapInPandas(split_records, SPLIT_SCHEMA)
+    # Small tables of large files come in few partitions; each file can go to another task.
+    split = exports.select("export_id", "content").repartition("export_id").mapInPandas(split_records, SPLIT_SCHEMA)
     named = split.select(
         "export_id", "record_no", "n_fields", "fields",
         *[null_tokens(F.try_element_at("fields", F.lit(i + 1))).alias(f) for i, f in enumerate(EXPORT_FIELDS)],
