@@ -53,3 +53,9 @@ def test_predictions_and_fold_accuracies(spark):
     predicted = LinearSvm(3).fit(rows).transform(rows)
     assert predicted.where("label = prediction").count() / 240 == right(everything, everything)
     np.testing.assert_allclose(fold_accuracies(rows, 3, [1.0], 3)[0], [right(fold != k, fold == k) for k in range(3)])
+
+
+def test_training_rows_are_spread_over_tasks():
+    from trendlens.ml.models import training_partitions
+
+    assert training_partitions(2_000) == 1 and training_partitions(174_000) == 9
