@@ -107,6 +107,21 @@ def test_undetectable_texts_get_null(spark, odd):
     assert all(r.lang is None for r in out)
 
 
+def test_texts_are_tagged_where_they_are_read(spark, odd, monkeypatch):
+    """No text is shuffled, and profiles too large for arrays give the same tags."""
+    from trendlens.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    profile = tp.store_profile(spark, t.language_texts)
+    texts = t.video_trending.select("snapshot_id", "title", "description")
+    tagged = tp.tag_title_and_description(texts, profile)
+    assert "Exchange" not in tagged._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(lg, "MAX_LETTERS", 3)
+    joined = tp.tag_title_and_description(texts, profile)
+    assert "Exchange" in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, tagged.collect())) == sorted(map(str, joined.collect()))
+
+
 def test_emoji_and_demojize_match_python(spark, odd):
     entries = [(r["emoji"], r["name"]) for r in _rows(odd, "emoji_dictionary", ["emoji", "name"])]
     p = tp.prepare(spark, odd)
