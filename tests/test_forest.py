@@ -61,3 +61,27 @@ def test_best_cut_matches_brute_force():
             return (counts**2).sum() / counts.sum()
         scores = [side(bins <= b) + side(bins > b) for b in range(3)]
         assert purity[n] == pytest.approx(max(scores)) and cut[n] == int(np.argmax(scores))
+
+
+def test_plain_tree_fits_every_row(rows):
+    """A decision tree sees each row once and all features, so it tells all different rows apart."""
+    edges = forest.feature_edges(rows)
+    binned = forest.Forest(4).rows(rows, edges)
+    found = []
+    for part_rows in (40, None):
+        trees = forest.grow_trees(binned, 6, 4, 1, 30, 11, part_rows=part_rows, plain=True)
+        found.append(answers(forest.ForestModel(trees, edges, 4)._set(numTrees=1, maxDepth=30, seed=11), rows))
+    assert found[0] == found[1]
+    votes = {}
+    for r in binned.collect():
+        votes.setdefault(bytes(r.bins), []).append((r.key, r.label))
+    for same in votes.values():
+        labels = [label for _, label in same]
+        assert all(labels.count(found[0][key]) == max(map(labels.count, labels)) for key, _ in same)
+
+
+def test_decision_tree_keeps_no_nodes_on_the_driver():
+    from trendlens.plans import category_models as cm
+
+    data = cm.TextData(None, None, [1, 2], None, None)
+    assert cm.estimator("decision_tree", data, 10) == forest.Forest(2, 1, 30, cm.SEED, plain=True)
