@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from trendlens.functions import emoji as em
 from trendlens.functions import language as lg
@@ -303,3 +304,12 @@ def test_detection_report_equals_profiles_learned_apart(spark, odd):
         assert report[c].recall == pytest.approx(hits / true if true else 0)
     assert report["accuracy"].f1 == pytest.approx(sum(y == p for y, p in pairs) / len(pairs))
     assert report["accuracy"].support == report["macro avg"].support == len(pairs)
+
+
+def test_each_different_word_is_cut_into_ngrams_once(spark):
+    """Made-up texts in one language."""
+    texts = spark.createDataFrame([("Ini itu ini", "ID"), ("ini!", "id "), ("12", "id"), (None, "id")], "text string, lang string")
+    words = {r.word: r["count"] for r in lg.word_counts(texts, "text", "lang", F.lit(0)).collect()}
+    assert words == {"ini": 3, "itu": 1, "": 3}
+    grams = {r.ngram: r["count"] for r in lg.ngram_counts(texts, "text", "lang", F.lit(0)).collect()}
+    assert grams == {"i": 7, "n": 3, "t": 1, "u": 1, "in": 3, "ni": 3, "it": 1, "tu": 1, "ini": 3, "itu": 1, "": 3}
