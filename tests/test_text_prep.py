@@ -306,6 +306,16 @@ def test_detection_report_equals_profiles_learned_apart(spark, odd):
     assert report["accuracy"].support == report["macro avg"].support == len(pairs)
 
 
+def test_languages_are_found_once_for_each_different_text(spark):
+    """Made-up snapshots: two share their texts; a null id comes before all others."""
+    rows = spark.createDataFrame(
+        [(3, "a", "x", 1), (2, "a", "x", 1), (4, "a", "y", 1), (5, None, "y", 1), (None, None, "y", 1)],
+        "snapshot_id long, title string, description string, category_id long",
+    )
+    found = tp.first_of_texts(rows).select("snapshot_id", "title", "description").collect()
+    assert {tuple(r) for r in found} == {(2, "a", "x"), (4, "a", "y"), (None, None, "y")} and len(found) == 3
+
+
 def test_each_different_word_is_cut_into_ngrams_once(spark):
     """Made-up texts in one language."""
     texts = spark.createDataFrame([("Ini itu ini", "ID"), ("ini!", "id "), ("12", "id"), (None, "id")], "text string, lang string")
