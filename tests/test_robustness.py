@@ -75,3 +75,18 @@ def test_known_labels_fill_the_confusion_matrix(spark):
 
 def test_path_exists_asks_the_file_system_spark_uses(spark, tmp_path):
     assert path_exists(spark, str(tmp_path)) and not path_exists(spark, f"file://{tmp_path}/none")
+
+
+def test_vocabulary_reads_the_texts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def tokens(i):
+        read.add(1)
+        return ["all", f"t{i % 2}"]
+
+    rows = spark.range(20).select(tokens.asNondeterministic()("id").alias("tokens"))
+    counted = rows.count() and read.value
+    vocabulary, _ = learn_vocabulary(rows, 0.15, 0.7)
+    assert [r.term for r in vocabulary.orderBy("term_index").collect()] == ["t0", "t1"]
+    assert read.value == 20 + 2 * counted
