@@ -85,3 +85,13 @@ def test_decision_tree_keeps_no_nodes_on_the_driver():
 
     data = cm.TextData(None, None, [1, 2], None, None)
     assert cm.estimator("decision_tree", data, 10) == forest.Forest(2, 1, 30, cm.SEED, plain=True)
+
+
+def test_tried_features_of_a_row_are_read_together():
+    random = np.random.default_rng(2)
+    bins, row = random.integers(0, 9, (30, 50), np.uint8), random.integers(0, 30, 70)
+    node, tried = random.integers(0, 4, 70), np.array([random.permutation(50)[:40] for _ in range(4)])
+    found = list(forest.tried_columns(row, node, bins, np.arange(30), np.arange(30), tried))
+    assert len(found) == 40 > forest.FEATURES_AT_ONCE
+    for i, (_, column, label, _) in enumerate(found):
+        assert (column == bins[row, tried[node, i]]).all() and (label == row).all()
