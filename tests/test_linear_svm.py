@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.ml.linalg import Vectors
 
+from trendlens.ml import linear_svm
 from trendlens.ml.linear_svm import LinearSvm, fit_weights, fold_accuracies, prepared_rows
 
 
@@ -42,6 +43,18 @@ def test_every_fit_reaches_the_optimum(spark):
             np.testing.assert_allclose(found[i, c], expected, atol=2e-4)
 
 
+def test_finished_fits_are_left_out_of_later_passes(spark, monkeypatch):
+    fits, sums = [], linear_svm.loss_sums
+
+    def counted(rows, weights, held):
+        fits.append(len(weights))
+        return sums(rows, weights, held)
+
+    monkeypatch.setattr(linear_svm, "loss_sums", counted)
+    fit_weights(prepared_rows(sample_rows(spark)[3]), 3, 5, [10.0, 0.01], [-1, -1])
+    assert fits[0] == 2 and fits[-1] == 1
+
+
 def test_predictions_and_fold_accuracies(spark):
     label, x, fold, rows = sample_rows(spark)
 
