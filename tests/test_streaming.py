@@ -7,6 +7,7 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from trendlens.session import new_folder
 from trendlens.sources.tables import VIDEO_TRENDING_SCHEMA
@@ -129,6 +130,38 @@ def test_title_duration_upsert_and_restart(spark, landing):
     assert got == agg
 
 
+def test_repeated_texts_are_tagged_and_scored_once_a_batch(spark, landing, monkeypatch):
+    """A video trends for days with the same texts; every snapshot still gets its category."""
+    sizes = []
+
+    class Lengths:
+        """Stands in for a saved model: the category is the length of the joined text."""
+
+        @staticmethod
+        def load(folder):
+            return Lengths()
+
+        def transform(self, texts):
+            sizes.append(("scored", texts.count()))
+            return texts.withColumn("predicted_category_id", F.length("all_text").cast("bigint"))
+
+    def tagged(texts, profile):
+        sizes.append(("tagged", texts.count()))
+        return texts.withColumn("title_lang", F.when(F.col("title") != "C", "id")).withColumn("desc_lang", F.lit("en"))
+
+    monkeypatch.setattr(jobs, "PipelineModel", Lengths)
+    monkeypatch.setattr(jobs, "tag_title_and_description", tagged)
+    folder, _ = landing
+    rows = [snap(1, "a", "A", 0, 1), snap(2, "a", "A", 24, 2), snap(3, "a", "A", 48, 3), snap(4, "b", "A", 0, 1, desc="d \u2764"),
+            snap(5, "c", "C", 0, 1), snap(6, "d", None, 0, 1), snap(7, "e", "A", 0, 1, desc=None), snap(8, "f", "Ad", 0, 1, desc="")]
+    spark.createDataFrame(rows, VIDEO_TRENDING_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-0")
+    hearts = spark.createDataFrame([("\u2764", ":red_heart:")], "emoji string, name string")
+    f = folders(spark, "scores")
+    scores = jobs.run_category_scoring(spark, f"{folder}/*", f, spark.createDataFrame([], "lang string"), hearts, "model")
+    assert sorted(map(tuple, scores.collect())) == [(1, 3), (2, 3), (3, 3), (4, 17), (8, 3)]
+    assert sizes == [("tagged", 4), ("scored", 3)]
+
+
 def test_batch_table_ignores_replayed_batch(spark):
     table = BatchAppendTable(spark, new_folder(spark, "t-append"), VIDEO_TRENDING_SCHEMA)
     df = spark.createDataFrame(FILES[0], VIDEO_TRENDING_SCHEMA)
