@@ -76,6 +76,31 @@ def test_ingest_drops_repeats_and_survives_restart(spark, landing):
     assert out.columns == VIDEO_TRENDING_SCHEMA.fieldNames()
 
 
+def test_ingest_compares_a_batch_only_with_rows_of_its_time(spark):
+    """Otherwise each batch would read the keys of the whole table."""
+    folder, f = new_folder(spark, "t-span-landing"), folders(spark, "span")
+    days = [[snap(1, "a", "A", 0, 1), snap(2, "b", "B", 1, 1)], [snap(3, "a", "A", 48, 1)], [snap(4, "a", "A", 96, 1), snap(5, "b", "B", 97, 1)]]
+    for k, rows in enumerate(days):
+        spark.createDataFrame(rows, VIDEO_TRENDING_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{k}")
+    jobs.run_snapshot_ingest(spark, f"{folder}/*", f)
+    table = BatchAppendTable(spark, f.table, jobs.INGEST_SCHEMA).read()
+    found = jobs.possible_originals(table, spark.createDataFrame([snap(6, "a", "A", 48, 1), snap(7, "c", "C", 60, 1)], VIDEO_TRENDING_SCHEMA))
+    assert [r.snapshot_id for r in found.collect()] == [3]
+    assert "PushedFilters: [Or(IsNull(ingested_second)" in found._jdf.queryExecution().toString()
+
+
+def test_ingest_drops_repeats_without_a_time_and_of_older_tables(spark):
+    folder, f = new_folder(spark, "t-older-landing"), folders(spark, "older")
+    timeless = (*snap(2, "b", "B", 0, 1)[:-1], None)
+    first, later = [snap(1, "a", "A", 0, 1), timeless], [(3, *content(timeless)), snap(4, "a", "A", 0, 1), snap(5, "c", "C", 90, 1), (6, *content(timeless))]
+    # A table whose first batch was stored before it had the column ingested_second.
+    stored = jobs.first_of_repeats(spark.createDataFrame(first, VIDEO_TRENDING_SCHEMA)).drop("ingested_second")
+    BatchAppendTable(spark, f.table, stored.schema).append(stored, -1)
+    for k, rows in enumerate([later, [], [(7, *content(timeless)), snap(8, "c", "C", 90, 1)]]):
+        spark.createDataFrame(rows, VIDEO_TRENDING_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{k}")
+    assert sorted(r.snapshot_id for r in jobs.run_snapshot_ingest(spark, f"{folder}/*", f).collect()) == [1, 2, 5]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
 def test_quality_counts_equal_the_report_in_any_order(spark, order):
     from trendlens.operators.quality import check_counts
