@@ -1,4 +1,5 @@
 import csv
+import datetime as dt
 import io
 
 import pyarrow.parquet as pq
@@ -6,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from trendlens.operators import quality
 from trendlens.plans import ingest
 from trendlens.plans import reports as rp
 from trendlens.plans.reference_sql import reference_sql
 from trendlens.session import new_folder
 from trendlens.sources import csv_files
+from trendlens.sources.tables import VIDEO_TRENDING_SCHEMA
 
 JOBS = {
     "duplicate_snapshots": rp.duplicate_snapshots_job,
@@ -26,6 +29,39 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     assert_same_rows(JOBS[name](spark, base), base, reference_sql(name))
 
 
+def made_up_snapshot(number, video, hours, description="d", likes=1):
+    seen = dt.datetime(2021, 7, 1)
+    arrived = None if hours is None else seen + dt.timedelta(hours=hours)
+    return (number, video, seen, "t", "c", seen, None, 10, 5, likes, None, None, description, arrived)
+
+
+def test_flagged_rows_come_once_for_each_check(spark):
+    # "a" is late and repeated, "b" on time and repeated, "c" has no arrival time, "d" has no id, "e" is restated.
+    rows = [made_up_snapshot(*r) for r in [(1, "a", 30), (2, "a", 30), (3, "b", 1, None), (4, "b", 1, None), (5, "b", 1, None), (6, "c", None),
+                                           (7, "c", None), (None, "d", 25), (8, "e", 24), (9, "e", 24, "d", None)]]
+    snaps = spark.createDataFrame(rows, VIDEO_TRENDING_SCHEMA)
+    flagged = quality.late_and_repeat_rows(snaps)
+    assert flagged.columns == [*snaps.columns, "check"]
+    found = [(r.video_id, r.snapshot_id, r.check) for r in flagged.collect()]
+    assert sorted(found, key=str) == sorted([("a", 1, "late"), ("a", 2, "late"), ("a", 2, "repeat"), ("b", 4, "repeat"), ("b", 5, "repeat"),
+                                             ("c", 7, "repeat"), ("d", None, "late")], key=str)
+    counts = {r.check: r["rows"] for r in quality.check_counts(snaps, spark.createDataFrame([("11",)], "id string")).collect()}
+    assert counts == {"rows": 10, "null_title": 0, "null_description": 3, "blank_description": 0, "null_like": 1, "null_dislike": 10,
+                      "late": 3, "publish_after_trending": 0, "unknown_category": 10, "repeat": 4, "restated": 1}
+    # The same number in another column is another version.
+    moved = spark.createDataFrame([(*made_up_snapshot(n, "f", 1)[:9], *likes, None, "d", None) for n, likes in ((1, (7, None)), (2, (None, 7)))], VIDEO_TRENDING_SCHEMA)
+    counts = {r.check: r["rows"] for r in quality.check_counts(moved, spark.createDataFrame([("10",)], "id string")).collect()}
+    assert (counts["repeat"], counts["restated"], counts["unknown_category"]) == (0, 1, 0)
+    assert {r["rows"] for r in quality.check_counts(snaps.limit(0), spark.createDataFrame([], "id string")).collect()} == {0}
+
+
+def test_quality_checks_share_their_scans(spark, sf001):
+    snaps = spark.read.schema(VIDEO_TRENDING_SCHEMA).parquet(f"{sf001}/video_trending.parquet")
+    known = spark.createDataFrame([("10",)], "id string")
+    for df, scans in ((quality.late_and_repeat_rows(snaps), 2), (quality.check_counts(snaps, known), 1)):
+        assert df._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == scans
+
+
 def test_churn_profile_report_sections(spark, data_root):
     base = str(data_root / "odd")
     rows = rp.churn_profile_report_job(spark, base).collect()

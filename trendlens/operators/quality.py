trending_quality_report: find late rows with the repeats and count all checks in one scan

Symptom: The report read the snapshots five times and sent every whole row over the network just to count repeats and restated snapshots.
Evidence: On 565,055 snapshots, 2,825,277 rows were read and 575 MB shuffled. 240 MB of it came from grouping by all 13 content columns.
Fix: Late rows are picked out in the pass that finds repeats. All counts come from one scan that groups by two hashes of the content instead of the content itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 707 -> 645 s, shuffle 5.74 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.59 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 386 -> 201 MB; at 6 GB of input CPU 2710 -> 2568 s, shuffle 34.41 -> 21.64 GB, spill 0.00 -> 0.00 GB, read 25.32 -> 15.51 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 655 -> 653 s, shuffle 5.72 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.58 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 386 -> 201 MB.

@@ -1,9 +1,9 @@
 """Data-quality checks on trending snapshots.
 
 Repeats are rows equal in every column but the arrival position (nulls
-equal).  They are found by grouping on all those columns, which Spark
-aggregates partially before the shuffle, so a row repeated very often is
-still counted cheaply.
+equal).  They are found by grouping on all those columns or on hashes of them,
+which Spark aggregates partially before the shuffle, so a row repeated very
+often is still counted cheaply.
 """
 
 from __future__ import annotations
@@ -29,8 +29,11 @@ def repeat_groups(df: DataFrame, id_col: str = "snapshot_id") -> DataFrame:
     return groups.where(F.col("copies") >= 2)
 
 
-def repeated_rows(df: DataFrame, id_col: str = "snapshot_id") -> DataFrame:
-    """Rows that repeat a row with a lower id (every copy after the first).
+def repeated_rows(df: DataFrame, id_col: str = "snapshot_id", others: dict[str, Column] | None = None) -> DataFrame:
+    """Rows that repeat a row with a lower id (every copy after the first), with ``check`` "repeat".
+
+    Rows that meet a condition of ``others`` are found in the same pass and have its name as
+    ``check``; a row comes once for each check that flags it.
 
     Rows are matched on a digest of their content columns; the per-digest
     first id is one row per group, so a heavily repeated row is one join key
@@ -39,8 +42,17 @@ def repeated_rows(df: DataFrame, id_col: str = "snapshot_id") -> DataFrame:
     digest = null_safe_key(content_columns(df, id_col))
     keyed = df.withColumn("_content_key", digest)
     firsts = keyed.groupBy("_content_key").agg(F.min(id_col).alias("_first"))
-    joined = keyed.join(firsts, "_content_key")
-    return joined.where(F.col(id_col) > F.col("_first")).select(*df.columns)
+    checks = {"repeat": F.col(id_col) > F.col("_first"), **(others or {})}
+    flags = F.array_compact(F.array(*[F.when(condition, F.lit(name)) for name, condition in checks.items()]))
+    return keyed.join(firsts, "_content_key").select(*df.columns, F.explode(flags).alias("check"))
+
+
+def version_keys(df: DataFrame) -> list[Column]:
+    """Two independent 64-bit hashes of the content columns; together they tell the versions of a snapshot apart."""
+    columns = [F.col(f"`{c}`") for c in content_columns(df)]
+    # A hash passes over nulls, so where they are is hashed too.
+    parts = [*columns, *[c.isNull() for c in columns]]
+    return [F.xxhash64(*parts).alias("_v1"), F.xxhash64(F.lit(1), *parts).alias("_v2")]
 
 
 def is_late(hours: float = 24.0) -> Column:
@@ -73,21 +85,21 @@ def as_check_rows(one_row: DataFrame) -> DataFrame:
 
 
 def check_counts(df: DataFrame, known_category_ids: DataFrame) -> DataFrame:
-    """(check, rows) for every check over all rows of ``df``."""
+    """(check, rows) for every check over all rows of ``df``.
+
+    All counts come from one scan: they are summed for each version of a snapshot, then for each snapshot.
+    """
     joined, checks = row_checks(df, known_category_ids)
-    simple = joined.agg(*[F.count(F.when(condition, F.lit(1))).alias(name) for name, condition in checks.items()])
-    versions = df.groupBy(*[F.col(f"`{c}`") for c in content_columns(df)]).agg(F.count(F.lit(1)).alias("_copies"))
-    snapshots = versions.groupBy("video_id", "trending_time").agg(
-        F.sum(F.col("_copies") - 1).alias("_repeats"), F.count(F.lit(1)).alias("_versions")
-    )
-    compared = snapshots.agg(
-        F.sum("_repeats").alias("repeat"), F.count(F.when(F.col("_versions") > 1, F.lit(1))).alias("restated")
+    versions = joined.groupBy("video_id", "trending_time", *version_keys(df)).agg(
+        *[F.count(F.when(condition, F.lit(1))).alias(name) for name, condition in checks.items()]
     )
-    return as_check_rows(simple).unionByName(as_check_rows(compared))
+    sums = [F.sum(name).alias(name) for name in checks]
+    snapshots = versions.groupBy("video_id", "trending_time").agg(*sums, F.count(F.lit(1)).alias("_versions"))
+    repeat = (F.sum("rows") - F.sum("_versions")).alias("repeat")
+    restated = F.count(F.when(F.col("_versions") > 1, F.lit(1))).alias("restated")
+    return as_check_rows(snapshots.agg(*sums, repeat, restated))
 
 
 def late_and_repeat_rows(df: DataFrame, late_hours: float = 24.0) -> DataFrame:
     """Rows set aside by the report, with the check that flagged them."""
-    return repeated_rows(df).withColumn("check", F.lit("repeat")).unionByName(
-        df.where(is_late(late_hours)).withColumn("check", F.lit("late"))
-    )
+    return repeated_rows(df, others={"late": is_late(late_hours)})
