@@ -10,7 +10,7 @@ from trendlens.operators.quality import repeated_rows
 from trendlens.operators.ranking import largest_remainder_quotas
 from trendlens.operators.upsert import LatestStateTable
 from trendlens.session import path_exists
-from trendlens.sources.csv_files import EXPORT_FIELDS, split_records
+from trendlens.sources.csv_files import EXPORT_FIELDS, parse_exports, split_records
 
 
 def test_rows_a_microsecond_apart_are_not_repeats(spark):
@@ -55,6 +55,15 @@ def test_records_of_large_exports_leave_the_task_bit_by_bit(monkeypatch):
     assert [n for p in parts for n in p["record_no"]] == [1, 2, 3, 4, 5] * 2
 
 
+def test_exports_without_records_are_read(spark, monkeypatch):
+    header = ",".join(EXPORT_FIELDS)
+    exports = spark.createDataFrame([(1, header), (2, None), (3, "")], "export_id long, content string")
+    assert [df.count() for df in parse_exports(exports)] == [0, 0]
+    monkeypatch.setattr("trendlens.sources.csv_files.RECORDS_AT_ONCE", 2)
+    full = pd.DataFrame({"export_id": [1], "content": [header + "\n1\n2"]})
+    assert [len(p) for p in split_records(iter([full]))] == [2]
+
+
 def test_document_frequency_bounds_are_exact(spark):
     rows = spark.range(90).select(F.when(F.col("id") < 63, F.array(F.lit("often"), F.lit("all"))).otherwise(F.array(F.lit("all"))).alias("tokens"))
     vocabulary, n = learn_vocabulary(rows, 0.15, 0.7)

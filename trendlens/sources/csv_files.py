@@ -141,7 +141,9 @@ def split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if len(out["fields"]) == RECORDS_AT_ONCE:
                     yield pd.DataFrame(out)
                     out = {name: [] for name in out}
-    yield pd.DataFrame(out)
+    # Without values a column has no lists, and Spark takes it for numbers.
+    if out["fields"]:
+        yield pd.DataFrame(out)
 
 
 def parse_timestamp_utc(text: Column) -> Column:
