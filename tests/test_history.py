@@ -47,6 +47,19 @@ def test_merging_keeps_whole_latest_versions(spark, tmp_path):
     assert history.merge(later) == 0 and history.read().count() == 5
 
 
+def test_reading_leaves_out_parts_that_were_made_again(spark, tmp_path):
+    history = h.SnapshotHistory(spark, str(tmp_path / "history"), parts=2)
+    history.merge(spark.createDataFrame(FIRST, VERSION))
+    history.merge(spark.createDataFrame(LATER, VERSION))
+    made = {(p.parent.parent.name, p.parent.name) for p in (tmp_path / "history" / "latest").rglob("*.parquet")}
+    newest = {part: max(m for p, m in made if p == part) for part, _ in made}
+    assert len(made) > len(newest)
+    rows = history.read()
+    assert {tuple(f.split("/")[-3:-1]) for f in rows.inputFiles()} == set(newest.items())
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_a_run_that_stopped_halfway_is_made_good(spark, tmp_path, monkeypatch):
     history = h.SnapshotHistory(spark, str(tmp_path / "history"), parts=3)
     history.merge(spark.createDataFrame(FIRST, VERSION))
@@ -69,6 +82,8 @@ def test_no_versions_give_an_empty_history(spark, tmp_path):
     history = h.SnapshotHistory(spark, str(tmp_path / "history"))
     assert history.merge(spark.createDataFrame([], VERSION)) == 0
     assert history.read().count() == 0
+    assert history.merge(spark.createDataFrame(FIRST, VERSION)) > 0
+    assert listed(history) == expected(FIRST)
 
 
 def test_history_of_store_and_exports(spark, sf001):

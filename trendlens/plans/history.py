@@ -66,34 +66,48 @@ class SnapshotHistory:
     def __init__(self, spark: SparkSession, path: str, parts: int = PARTS):
         self.spark, self.path, self.parts = spark, path.rstrip("/"), parts
 
-    def _latest(self) -> DataFrame:
-        """All rows written for the history; those with the highest ``made`` of their part count."""
+    def _newest(self) -> dict[int, int]:
+        """The highest ``made`` of each part, taken from folder names (part=3/made=1) without reading rows."""
         folder = f"{self.path}/latest"
         if not path_exists(self.spark, folder):
+            return {}
+        newest: dict[int, int] = {}
+        for file in self.spark.read.schema(LATEST_SCHEMA).parquet(folder).inputFiles():
+            part, made = (int(name.partition("=")[2]) for name in file.split("/")[-3:-1])
+            newest[part] = max(made, newest.get(part, made))
+        return newest
+
+    def _latest(self, newest: dict[int, int]) -> DataFrame:
+        """The rows that count: of each part those made last."""
+        if not newest:
             return self.spark.createDataFrame([], LATEST_SCHEMA)
-        return self.spark.read.schema(LATEST_SCHEMA).parquet(folder)
+        folder = f"{self.path}/latest"
+        return self.spark.read.schema(LATEST_SCHEMA).option("basePath", folder).parquet(
+            *[f"{folder}/part={part}/made={made}" for part, made in newest.items()]
+        )
 
     def read(self) -> DataFrame:
         """One row per snapshot."""
-        rows = self._latest()
-        newest = rows.groupBy("part").agg(F.max("made").alias("made"))
-        return rows.join(bounded_broadcast(newest), ["part", "made"]).drop("part", "made")
+        return self._latest(self._newest()).drop("part", "made")
 
     def merge(self, versions: DataFrame) -> int:
         """Add the rows of ``versions`` that are new; returns how many parts were made anew."""
         part = F.pmod(F.xxhash64(*SNAPSHOT), F.lit(self.parts)).cast("int")
         kept = append_new(self.spark, versions.withColumn("part", part), f"{self.path}/versions", ROW_KEY)
-        sums = self._latest().groupBy("part", "made").agg(F.sum("versions").alias("n"))
-        sums = sums.groupBy("part").agg(F.max_by("n", "made").alias("listed"), F.max("made").alias("made"))
-        counts = kept.groupBy("part").agg(F.count(F.lit(1)).alias("n")).join(sums, "part", "left")
-        # One row per part.
-        found = counts.select("part", "made", F.col("n").eqNullSafe(F.col("listed")).alias("right")).collect()
-        touched = [r.part for r in found if not r.right]
-        if touched:
-            made = 1 + max(r.made or 0 for r in found)
-            latest = latest_versions(kept.where(F.col("part").isin(touched))).withColumn("made", F.lit(made))
-            latest.repartition("part").write.mode("append").partitionBy("part", "made").parquet(f"{self.path}/latest")
-        return len(touched)
+        newest = self._newest()
+        # Before anything is listed, every part has to be made and there is nothing to compare.
+        if newest:
+            listed = self._latest(newest).groupBy("part").agg(F.sum("versions").alias("listed"))
+            counts = kept.groupBy("part").agg(F.count(F.lit(1)).alias("n")).join(listed, "part", "left")
+            # At most one row per part.
+            touched = [r.part for r in counts.where(~F.col("n").eqNullSafe(F.col("listed"))).collect()]
+            if not touched:
+                return 0
+            kept = kept.where(F.col("part").isin(touched))
+        made = 1 + max(newest.values(), default=0)
+        latest = latest_versions(kept).withColumn("made", F.lit(made))
+        latest.repartition("part").write.mode("append").partitionBy("part", "made").parquet(f"{self.path}/latest")
+        return sum(m == made for m in self._newest().values())
 
 
 def trending_history_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
