trending_quality_report: drop unflagged rows before listing each row's checks

Symptom: The stage that joins rows with their first copy took more CPU time since late rows are picked out in it.
Evidence: On 565,055 snapshots it took 28 s of CPU time; each whole row was copied to list its checks, though few rows have any.
Fix: Rows that meet no check are filtered out right after the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 707 -> 645 s, shuffle 5.74 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.59 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 386 -> 201 MB; at 6 GB of input CPU 2710 -> 2568 s, shuffle 34.41 -> 21.64 GB, spill 0.00 -> 0.00 GB, read 25.32 -> 15.51 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 655 -> 653 s, shuffle 5.72 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.58 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 386 -> 201 MB.

@@ -8,6 +8,9 @@ often is still counted cheaply.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +47,9 @@ def repeated_rows(df: DataFrame, id_col: str = "snapshot_id", others: dict[str,
     firsts = keyed.groupBy("_content_key").agg(F.min(id_col).alias("_first"))
     checks = {"repeat": F.col(id_col) > F.col("_first"), **(others or {})}
     flags = F.array_compact(F.array(*[F.when(condition, F.lit(name)) for name, condition in checks.items()]))
-    return keyed.join(firsts, "_content_key").select(*df.columns, F.explode(flags).alias("check"))
+    # Few rows are flagged; the others are dropped before the costlier explode.
+    flagged = keyed.join(firsts, "_content_key").where(reduce(or_, checks.values()))
+    return flagged.select(*df.columns, F.explode(flags).alias("check"))
 
 
 def version_keys(df: DataFrame) -> list[Column]:
